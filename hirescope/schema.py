@@ -92,8 +92,8 @@ CARD = T.StructType(
     ]
 )
 
-# One parsed page: its identity, whether it parsed, how many card elements
-# the board profile found, and the cards themselves.
+# One parsed page: its identity, whether it was fetched and parsed, how many
+# card elements the board profile found, and the cards themselves.
 PARSED_PAGE = T.StructType(
     [
         T.StructField("run_id", _L),
@@ -101,7 +101,6 @@ PARSED_PAGE = T.StructType(
         T.StructField("search_term", _S),
         T.StructField("page_no", T.IntegerType()),
         T.StructField("fetched_at", _TS),
-        T.StructField("fetched", T.BooleanType()),
         T.StructField("parsed", T.BooleanType()),
         T.StructField("n_cards", T.IntegerType()),
         T.StructField("cards", T.ArrayType(CARD)),
