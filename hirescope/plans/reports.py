@@ -9,10 +9,15 @@ calls; the operators they wrap take and return DataFrames.
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope import functions as HF
+from hirescope import rules
 from hirescope.operators import analytics as A
+from hirescope.operators import approx as AP
 from hirescope.operators import cleaning as C
 from hirescope.operators import explore as E
+from hirescope.operators import quality as Q
+from hirescope.operators import trends as TR
 from hirescope.schema import HISTORY_COLUMNS, RAW_COLUMNS
+from hirescope.sources import extract as X
 from hirescope.sources import tables
 
 
@@ -218,3 +223,79 @@ def city_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_counts(spark: SparkSession, folder: str) -> DataFrame:
     return E.source_counts(E.facet_filter(jobs(spark, folder)))
+
+
+# Trends, adverts and data quality -------------------------------------------
+
+
+def company_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.company_weekly_trend(jobs(spark, folder))
+
+
+def skill_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.skill_weekly_trend(jobs(spark, folder))
+
+
+def skill_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.skill_cooccurrence(jobs(spark, folder))
+
+
+def salary_disclosure_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.salary_disclosure_trend(jobs(spark, folder))
+
+
+def search_term_yield(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.search_term_yield(jobs(spark, folder))
+
+
+def advert_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.advert_lifetimes(jobs(spark, folder))
+
+
+def weekly_new_adverts(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.weekly_new_adverts(jobs(spark, folder))
+
+
+def run_health(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.run_health(
+        tables.crawl_runs(spark, folder), tables.raw_listings(spark, folder), tables.listing_pages(spark, folder)
+    )
+
+
+def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.duplicate_report(tables.raw_listings(spark, folder))
+
+
+def company_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.company_name_variants(tables.raw_listings(spark, folder))
+
+
+def approx_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_overview(jobs(spark, folder))
+
+
+def approx_top_companies(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_top_companies(jobs(spark, folder))
+
+
+def approx_weekly_companies(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_weekly_companies(jobs(spark, folder))
+
+
+# Page extraction ------------------------------------------------------------
+
+
+def extract_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return X.extract_listing_pages(tables.listing_pages(spark, folder))
+
+
+def extract_board_a_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return X.board_cards(tables.listing_pages(spark, folder), rules.BOARD_A)
+
+
+def extract_board_b_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return X.board_cards(tables.listing_pages(spark, folder), rules.BOARD_B)
+
+
+def page_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    return X.kept_pages(tables.listing_pages(spark, folder))
