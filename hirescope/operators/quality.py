@@ -92,3 +92,35 @@ def company_name_variants(raw: DataFrame) -> DataFrame:
         .select("company", "spellings", "listings", "variants")
         .orderBy(F.desc("spellings"), "company")
     )
+
+
+# Reference SQL (DuckDB).  RUN_HEALTH_SQL and DUPLICATE_REPORT_SQL read the
+# collected tables and ``jobs`` (see ``cleaning.with_jobs``).
+RUN_HEALTH_SQL = """
+SELECT r.run_id, r.collector, r.capture, r.finished_at IS NULL AS crashed,
+       floor(date_diff('microsecond', r.started_at, r.landed_at) / 60000000)::BIGINT AS landing_delay_minutes,
+       coalesce(p.pages, 0)::BIGINT AS pages, coalesce(p.failed_pages, 0)::BIGINT AS failed_pages,
+       coalesce(w.raw_rows, 0)::BIGINT AS raw_rows, coalesce(k.kept_rows, 0)::BIGINT AS kept_rows
+FROM crawl_runs r
+LEFT JOIN (SELECT run_id, count(*) AS pages, count(*) FILTER (WHERE html IS NULL) AS failed_pages
+           FROM (SELECT DISTINCT * FROM listing_pages) GROUP BY 1) p USING (run_id)
+LEFT JOIN (SELECT run_id, count(*) AS raw_rows FROM (SELECT DISTINCT * FROM raw_listings) GROUP BY 1) w
+  USING (run_id)
+LEFT JOIN (SELECT run_id, count(*) AS kept_rows FROM jobs GROUP BY 1) k USING (run_id)
+"""
+
+DUPLICATE_REPORT_SQL = """
+WITH s AS (SELECT run_id, count(*) AS raw_rows FROM raw_listings GROUP BY 1),
+     d AS (SELECT run_id, count(*) AS distinct_rows,
+                  count(*) FILTER (WHERE title IS NULL OR NOT regexp_matches(title,
+                    '[^\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]'))
+                    AS blank_titles
+           FROM (SELECT DISTINCT * FROM raw_listings) GROUP BY 1),
+     k AS (SELECT run_id, count(*) AS kept, count(*) - count(DISTINCT (title, company)) AS collide
+           FROM jobs GROUP BY 1)
+SELECT s.run_id, s.raw_rows::BIGINT AS raw_rows, (s.raw_rows - d.distinct_rows)::BIGINT AS redelivered,
+       d.blank_titles::BIGINT AS blank_titles,
+       (d.distinct_rows - d.blank_titles - coalesce(k.kept, 0))::BIGINT AS duplicates_removed,
+       coalesce(k.kept, 0)::BIGINT AS kept, coalesce(k.collide, 0)::BIGINT AS collide_after_normalising
+FROM s JOIN d USING (run_id) LEFT JOIN k USING (run_id)
+"""

@@ -125,3 +125,63 @@ def weekly_new_adverts(jobs: DataFrame) -> DataFrame:
         .select("week_start", "active_adverts", F.coalesce("new_adverts", F.lit(0)).cast("long").alias("new_adverts"))
         .orderBy("week_start")
     )
+
+
+# Reference SQL (DuckDB) over the cleaned history ``jobs`` (see ``cleaning.with_jobs``).
+_WEEK_SQL = "date_trunc('week', scraped_at)::DATE"
+_ADVERT_SQL = """CASE WHEN url IS NULL OR url = '' THEN NULL
+  ELSE split_part(CASE WHEN source = 'VacancyHub.example' AND starts_with(url, '/')
+                       THEN 'https://www.vacancyhub.example' || url ELSE url END, '?', 1) END"""
+
+COMPANY_WEEKLY_TREND_SQL = f"""
+SELECT company, week_start, listings,
+       lag(listings) OVER w AS prev_listings, listings - lag(listings) OVER w AS change
+FROM (SELECT company, {_WEEK_SQL} AS week_start, count(*)::BIGINT AS listings FROM jobs GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY company ORDER BY week_start)
+"""
+
+SKILL_WEEKLY_TREND_SQL = f"""
+SELECT m.skill, m.week_start, m.mentions, t.week_listings
+FROM (SELECT skill, week_start, count(*)::BIGINT AS mentions
+      FROM (SELECT unnest(skills) AS skill, {_WEEK_SQL} AS week_start FROM jobs) GROUP BY 1, 2) m
+JOIN (SELECT {_WEEK_SQL} AS week_start, count(*)::BIGINT AS week_listings FROM jobs GROUP BY 1) t
+  USING (week_start)
+"""
+
+SKILL_COOCCURRENCE_SQL = """
+SELECT a.skill AS skill_a, b.skill AS skill_b, count(*)::BIGINT AS listings
+FROM (SELECT run_id, seq, unnest(skills) AS skill FROM jobs) a
+JOIN (SELECT run_id, seq, unnest(skills) AS skill FROM jobs) b
+  ON a.run_id = b.run_id AND a.seq = b.seq AND a.skill < b.skill
+GROUP BY 1, 2
+"""
+
+SALARY_DISCLOSURE_TREND_SQL = f"""
+SELECT source, week_start, listings, with_salary, round(with_salary::DOUBLE * 100 / listings, 1) AS pct
+FROM (SELECT source, {_WEEK_SQL} AS week_start, count(*)::BIGINT AS listings,
+             count(*) FILTER (WHERE salary_clean IS NOT NULL AND salary_clean <> 'Not specified')::BIGINT
+               AS with_salary
+      FROM jobs GROUP BY 1, 2)
+"""
+
+SEARCH_TERM_YIELD_SQL = f"""
+SELECT source, search_term, count(*)::BIGINT AS listings, count(DISTINCT company)::BIGINT AS unique_companies,
+       count(DISTINCT {_ADVERT_SQL})::BIGINT AS adverts
+FROM jobs GROUP BY 1, 2
+"""
+
+ADVERT_LIFETIMES_SQL = f"""
+SELECT advert_url, min(scraped_at) AS first_seen, max(scraped_at) AS last_seen,
+       count(*)::BIGINT AS sightings, count(DISTINCT run_id)::BIGINT AS runs_seen,
+       count(DISTINCT {_WEEK_SQL})::BIGINT AS weeks_seen
+FROM (SELECT *, {_ADVERT_SQL} AS advert_url FROM jobs) WHERE advert_url IS NOT NULL GROUP BY 1
+"""
+
+WEEKLY_NEW_ADVERTS_SQL = f"""
+WITH k AS (SELECT {_ADVERT_SQL} AS advert_url, scraped_at, {_WEEK_SQL} AS week_start FROM jobs),
+     k2 AS (SELECT * FROM k WHERE advert_url IS NOT NULL),
+     firsts AS (SELECT advert_url, date_trunc('week', min(scraped_at))::DATE AS week_start FROM k2 GROUP BY 1)
+SELECT a.week_start, a.active_adverts, coalesce(f.new_adverts, 0)::BIGINT AS new_adverts
+FROM (SELECT week_start, count(DISTINCT advert_url)::BIGINT AS active_adverts FROM k2 GROUP BY 1) a
+LEFT JOIN (SELECT week_start, count(*) AS new_adverts FROM firsts GROUP BY 1) f USING (week_start)
+"""
