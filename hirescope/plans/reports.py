@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirescope import functions as HF
 from hirescope import rules
+from hirescope.operators import adverts as AD
 from hirescope.operators import analytics as A
 from hirescope.operators import approx as AP
 from hirescope.operators import cleaning as C
@@ -299,3 +300,7 @@ def extract_board_b_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     return X.kept_pages(tables.listing_pages(spark, folder))
+
+
+def advert_linking(spark: SparkSession, folder: str) -> DataFrame:
+    return AD.advert_linking(jobs(spark, folder))
