@@ -153,11 +153,18 @@ SELECT run_id, seq,
 FROM ({DISTINCT_RAW_SQL})
 """
 
+_SKILL_WORDS_SQL = [
+    "python", "sql", "power bi", "tableau", "excel", "machine learning", "azure", "aws", "gcp", "dbt",
+    "airflow", "pandas", "scikit-learn", "tensorflow", "pytorch", "snowflake", "databricks", "spark",
+]
 _SQL_SKILLS = (
-    "list_filter(['python', 'sql', 'power bi', 'tableau', 'excel', 'machine learning', 'azure', "
-    "'aws', 'gcp', 'dbt', 'airflow', 'pandas', 'scikit-learn', 'tensorflow', 'pytorch', "
-    "'snowflake', 'databricks', 'spark'], "
-    r"lambda s: coalesce(regexp_matches(lower(summary), '(^|[^\p{L}\p{N}_])' || s || '([^\p{L}\p{N}_]|$)'), false))"
+    "list_filter(["
+    + ", ".join(
+        rf"CASE WHEN regexp_matches(lower(summary), '(^|[^\p{{L}}\p{{N}}_]){w}([^\p{{L}}\p{{N}}_]|$)') "
+        f"THEN '{w}' END"
+        for w in _SKILL_WORDS_SQL
+    )
+    + "], lambda s: s IS NOT NULL)"
 )
 
 _SQL_SALARY = f"""CASE

@@ -14,7 +14,9 @@ from hirescope.operators import adverts as AD
 from hirescope.operators import analytics as A
 from hirescope.operators import approx as AP
 from hirescope.operators import cleaning as C
+from hirescope.operators import companies as CO
 from hirescope.operators import explore as E
+from hirescope.operators import models as M
 from hirescope.operators import quality as Q
 from hirescope.operators import trends as TR
 from hirescope.schema import HISTORY_COLUMNS, RAW_COLUMNS
@@ -304,3 +306,30 @@ def page_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 def advert_linking(spark: SparkSession, folder: str) -> DataFrame:
     return AD.advert_linking(jobs(spark, folder))
+
+
+def company_alias_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return CO.company_alias_resolution(jobs(spark, folder))
+
+
+# Learned labels -------------------------------------------------------------
+
+
+def job_type_model(spark: SparkSession, folder: str) -> DataFrame:
+    predictions, _ = M.job_type_model(jobs(spark, folder), tables.listing_reviews(spark, folder))
+    return predictions
+
+
+def job_type_model_quality(spark: SparkSession, folder: str) -> DataFrame:
+    _, quality = M.job_type_model(jobs(spark, folder), tables.listing_reviews(spark, folder))
+    return quality
+
+
+def seniority_model(spark: SparkSession, folder: str) -> DataFrame:
+    predictions, _ = M.seniority_model(jobs(spark, folder), tables.listing_reviews(spark, folder))
+    return predictions
+
+
+def seniority_model_quality(spark: SparkSession, folder: str) -> DataFrame:
+    _, quality = M.seniority_model(jobs(spark, folder), tables.listing_reviews(spark, folder))
+    return quality
