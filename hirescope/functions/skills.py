@@ -21,16 +21,14 @@ def skill_pattern(vocabulary=rules.SKILLS) -> str:
 def extract_skills(summary, vocabulary=rules.SKILLS) -> Column:
     """Array of the vocabulary skills the text mentions, each once, in vocabulary order.
 
-    The lower-cased text is scanned once with a single alternation; the
-    vocabulary array is then filtered by what was found, which fixes the
-    order.  Null or empty text gives an empty array.
+    The lower-cased text is scanned once with a single alternation, and
+    ``array_intersect`` with the vocabulary keeps vocabulary order.  (No
+    lambda refers to the scan, so Catalyst cannot re-evaluate it per
+    vocabulary entry.)  Null or empty text gives an empty array.
     """
     found = F.regexp_extract_all(F.lower(_col(summary)), F.lit(skill_pattern(vocabulary)), 0)
     vocab = F.array(*[F.lit(s) for s in vocabulary])
-    return F.coalesce(
-        F.filter(vocab, lambda s: F.array_contains(found, s)),
-        F.array().cast("array<string>"),
-    )
+    return F.coalesce(F.array_intersect(vocab, found), F.array().cast("array<string>"))
 
 
 def join_skills(skills) -> Column:

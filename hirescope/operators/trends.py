@@ -50,24 +50,18 @@ def skill_weekly_trend(jobs: DataFrame) -> DataFrame:
 def skill_cooccurrence(jobs: DataFrame) -> DataFrame:
     """Listings mentioning each unordered pair of different skills (``skill_a < skill_b``).
 
-    Pairs are built inside each listing's (at most 18-entry) skills array
-    with higher-order functions, then counted with a partial aggregate; no
-    join of listings against themselves.
+    Pairs are built inside each listing's (at most 18-entry) skills array:
+    each skill is paired with the skills sorting after it, by two
+    generators over the sorted array, then counted with a partial
+    aggregate; no join of listings against themselves.
     """
-    skills = F.array_sort(F.array_distinct("skills"))
-    pairs = F.flatten(
-        F.transform(
-            skills,
-            lambda a, i: F.transform(
-                F.slice(skills, i + 2, F.greatest(F.size(skills), F.lit(1))),
-                lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b")),
-            ),
-        )
+    sorted_skills = jobs.filter(F.size("skills") >= 2).select(
+        F.array_sort(F.array_distinct("skills")).alias("_s")
     )
+    firsts = sorted_skills.select("_s", F.posexplode("_s").alias("_i", "skill_a"))
+    pairs = firsts.select("skill_a", F.explode(F.slice("_s", F.col("_i") + 2, F.size("_s"))).alias("skill_b"))
     return (
-        jobs.filter(F.size("skills") >= 2)
-        .select(F.explode(pairs).alias("p"))
-        .groupBy(F.col("p.skill_a").alias("skill_a"), F.col("p.skill_b").alias("skill_b"))
+        pairs.groupBy("skill_a", "skill_b")
         .agg(F.count(F.lit(1)).alias("listings"))
         .orderBy(F.desc("listings"), "skill_a", "skill_b")
     )
