@@ -19,14 +19,44 @@ from hirescope.operators import explore as E
 from hirescope.operators import models as M
 from hirescope.operators import quality as Q
 from hirescope.operators import trends as TR
-from hirescope.schema import HISTORY_COLUMNS, RAW_COLUMNS
+from hirescope.schema import HISTORY, HISTORY_COLUMNS, RAW_COLUMNS
 from hirescope.sources import extract as X
+from hirescope.sources import storage as S
 from hirescope.sources import tables
 
 
+def history_path(spark: SparkSession, folder: str) -> str:
+    """The listing history of ``folder``'s raw listings, cleaned once and stored.
+
+    The history is written under the shared folder, named by a digest of
+    the raw files (names, sizes, modification times), so every report of a
+    session scans one stored table instead of re-cleaning, and a changed
+    input gets a new history.  It is built in a staging folder and
+    published by a single rename; once published it never changes, so it
+    is a plain (unpartitioned) read copy whose scan needs no partition
+    discovery, and its scan is reused for the rest of the session.
+    """
+    raw_path = tables.table_path(folder, "raw_listings")
+    target = f"{S.shared_folder(spark)}/hirescope/history-{S.fingerprint(spark, raw_path)}"
+    if not S.is_published(spark, target):
+        staged = S.fresh_folder(spark, "history-build")
+        cleaned = C.history_rows(C.clean_listings(tables.raw_listings(spark, folder)))
+        cleaned.write.mode("overwrite").parquet(staged)
+        S.publish(spark, staged, target)
+    return target
+
+
+_SCANS: dict[str, DataFrame] = {}
+
+
 def jobs(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned listing history (with the skills array) built from ``raw_listings``."""
-    return C.clean_listings(tables.raw_listings(spark, folder))
+    """Cleaned listing history (with the skills array) of ``folder``'s raw listings."""
+    path = history_path(spark, folder)
+    scan = _SCANS.get(path)
+    if scan is None or scan.sparkSession is not spark:
+        scan = C.jobs_from_history(spark.read.schema(HISTORY).parquet(path).select(*HISTORY_COLUMNS))
+        _SCANS[path] = scan
+    return scan
 
 
 def _distinct_raw(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,13 +74,43 @@ def scan_listings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY).parquet(path).select(*HISTORY_COLUMNS)
 
 
+def _fs(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def history_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """True when :func:`publish` has moved a finished folder to ``path``."""
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Short digest of the files under ``path`` (names, sizes, modification times)."""
+    fs, hpath = _fs(spark, path)
+    entries = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:20]
+
+
+def publish(spark: SparkSession, staged: str, target: str) -> str:
+    """Move a committed folder to ``target`` in one rename; if ``target`` already exists, keep it."""
+    fs, src = _fs(spark, staged)
+    _, dst = _fs(spark, target)
+    fs.mkdirs(dst.getParent())
+    if not fs.exists(dst):
+        fs.rename(src, dst)
+    return target
+
+
 def snapshot_name(started_at) -> F.Column:
     """``jobs_YYYYMMDD_HHMM`` of a run's start time."""
     return F.concat(F.lit(SNAPSHOT_PREFIX), F.date_format(started_at, "yyyyMMdd_HHmm"))
