@@ -123,6 +123,9 @@ def _sql_title(x: str) -> str:
     )
 
 
+sql_strip = _sql_strip
+sql_title_case = _sql_title
+
 DISTINCT_RAW_SQL = "SELECT DISTINCT * FROM raw_listings"
 
 DROP_BLANK_TITLES_SQL = f"""

@@ -124,3 +124,11 @@ SELECT s.run_id, s.raw_rows::BIGINT AS raw_rows, (s.raw_rows - d.distinct_rows):
        coalesce(k.kept, 0)::BIGINT AS kept, coalesce(k.collide, 0)::BIGINT AS collide_after_normalising
 FROM s JOIN d USING (run_id) LEFT JOIN k USING (run_id)
 """
+
+COMPANY_NAME_VARIANTS_SQL = f"""
+SELECT {C.sql_title_case(C.sql_strip('company'))} AS company,
+       count(DISTINCT company)::BIGINT AS spellings, count(*)::BIGINT AS listings,
+       list_sort(list_distinct(list(company))) AS variants
+FROM ({C.DEDUPE_LISTINGS_SQL})
+GROUP BY 1 HAVING count(DISTINCT company) >= 2
+"""
