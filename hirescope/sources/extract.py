@@ -82,16 +82,29 @@ def board_cards(pages: DataFrame, board: str) -> DataFrame:
 def number_cards(kept: DataFrame) -> DataFrame:
     """Raw listing records from kept pages, ``seq`` numbered 1, 2, ... within each run.
 
-    Order is page ``fetched_at``, then ``page_no``, then card position.  The
-    run-level window runs over one row per page (its accepted-card count),
-    not over cards, and each card's number is its page offset plus position.
+    Order is page ``fetched_at``, then ``page_no``, then card position.  A
+    card's number is the number of accepted cards on earlier pages of its
+    run plus its position, a prefix sum taken in two levels so that no
+    task has to hold a whole run: pages are grouped into one-second fetch
+    blocks, block totals are a partial aggregate, block offsets a window
+    over one row per block of the run (bounded by the run's duration), and
+    page offsets a window within one block.
     """
     pages = kept.select(
-        *PAGE_KEY, "fetched_at", F.filter("cards", lambda c: c["reason"].isNull()).alias("cards")
-    )
-    order = Window.partitionBy("run_id").orderBy("fetched_at", "page_no", "source", "search_term")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    pages = pages.withColumn("_offset", F.coalesce(F.sum(F.size("cards")).over(before), F.lit(0)))
+        *PAGE_KEY,
+        "fetched_at",
+        F.date_trunc("second", "fetched_at").alias("_blk"),
+        F.filter("cards", lambda c: c["reason"].isNull()).alias("cards"),
+    ).withColumn("_n", F.size("cards"))
+    earlier = (Window.unboundedPreceding, -1)
+    blocks = pages.groupBy("run_id", "_blk").agg(F.sum("_n").alias("_blk_n"))
+    blocks = blocks.withColumn(
+        "_blk_offset",
+        F.coalesce(F.sum("_blk_n").over(Window.partitionBy("run_id").orderBy("_blk").rowsBetween(*earlier)), F.lit(0)),
+    ).drop("_blk_n")
+    in_block = Window.partitionBy("run_id", "_blk").orderBy("fetched_at", "page_no", "source", "search_term")
+    pages = pages.withColumn("_page_offset", F.coalesce(F.sum("_n").over(in_block.rowsBetween(*earlier)), F.lit(0)))
+    pages = pages.join(blocks, ["run_id", "_blk"]).withColumn("_offset", F.col("_blk_offset") + F.col("_page_offset"))
     rows = pages.select("run_id", "source", "search_term", "fetched_at", "_offset", F.posexplode("cards"))
     return rows.select(
         "run_id",

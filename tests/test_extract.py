@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from hirescope.schema import LISTING_PAGES
-from hirescope.sources import cards, extract
+from hirescope.sources import cards, extract, tables
 
 T0 = dt.datetime(2024, 6, 24, 11, 0, 0)
 
@@ -128,6 +128,31 @@ def test_cutoff_numbering_and_rejects(spark):
     assert rejects == [(1, "NetCards", "t1", 1, 3, "missing title"), (1, "NetCards", "t1", 3, 3, "missing title")]
 
 
+def test_numbering_is_dense_and_ordered(spark, sf001):
+    rows = extract.extract_listing_pages(tables.listing_pages(spark, sf001)).collect()
+    by_run = {}
+    for r in rows:
+        by_run.setdefault(r.run_id, []).append((r.seq, r.scraped_at))
+    assert by_run
+    for seqs in by_run.values():
+        seqs.sort()
+        assert [s for s, _ in seqs] == list(range(1, len(seqs) + 1))
+        assert [t for _, t in seqs] == sorted(t for _, t in seqs)
+
+
+def test_pages_in_one_second_keep_page_order(spark):
+    same = T0.replace(microsecond=0)
+    rows = [
+        (1, "NetCards", "t1", 2, same + dt.timedelta(microseconds=500), page(card_a(title="B1"), card_a(title="B2"))),
+        (1, "NetCards", "t1", 1, same + dt.timedelta(microseconds=100), page(card_a(title="A1"))),
+        (1, "NetCards", "t2", 1, same + dt.timedelta(microseconds=500), page(card_a(title="C1"))),
+        (1, "NetCards", "t1", 3, same + dt.timedelta(seconds=1), page(card_a(title="D1"))),
+    ]
+    got = extract.extract_listing_pages(_pages(spark, rows)).orderBy("seq").collect()
+    # Equal fetch times fall back to page number: C1 (page 1) before B1, B2 (page 2).
+    assert [(r.seq, r.title) for r in got] == [(1, "A1"), (2, "C1"), (3, "B1"), (4, "B2"), (5, "D1")]
+
+
 def test_board_card_queries_ignore_cutoff(spark):
     rows = [
         (1, "NetCards", "t", 1, T0, page("<p>none</p>")),
