@@ -201,3 +201,24 @@ CITY_DETAILED_SQL_EXPR = """CASE WHEN location IS NULL THEN 'Not Specified'
 CITY_COUNTS_SQL = f"SELECT {CITY_DETAILED_SQL_EXPR} AS city, count(*)::BIGINT AS listings FROM jobs GROUP BY 1"
 
 FACET_FILTER_SQL = "SELECT * EXCLUDE (skills) FROM jobs"
+
+# Search with the example pattern ``python|sql`` over the nine browse columns.
+SEARCH_LISTINGS_SQL = """
+SELECT * EXCLUDE (skills) FROM jobs
+WHERE coalesce(regexp_matches(title, '(?i)python|sql'), false)
+   OR coalesce(regexp_matches(company, '(?i)python|sql'), false)
+   OR coalesce(regexp_matches(location, '(?i)python|sql'), false)
+   OR coalesce(regexp_matches(job_type, '(?i)python|sql'), false)
+   OR coalesce(regexp_matches(seniority, '(?i)python|sql'), false)
+   OR coalesce(regexp_matches(salary_clean, '(?i)python|sql'), false)
+   OR coalesce(regexp_matches(skills_mentioned, '(?i)python|sql'), false)
+   OR coalesce(regexp_matches(source, '(?i)python|sql'), false)
+   OR coalesce(regexp_matches(posted, '(?i)python|sql'), false)
+"""
+
+BROWSE_LISTINGS_SQL = """
+SELECT title AS "Title", company AS "Company", location AS "Location", job_type AS "Job Type",
+       seniority AS "Seniority", salary_clean AS "Salary", skills_mentioned AS "Skills",
+       source AS "Source", posted AS "Posted"
+FROM jobs
+"""

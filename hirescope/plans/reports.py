@@ -363,3 +363,17 @@ def seniority_model(spark: SparkSession, folder: str) -> DataFrame:
 def seniority_model_quality(spark: SparkSession, folder: str) -> DataFrame:
     _, quality = M.seniority_model(jobs(spark, folder), tables.listing_reviews(spark, folder))
     return quality
+
+
+# Search and browse -----------------------------------------------------------
+
+# The dashboard's example search: listings naming either core query language.
+DEFAULT_SEARCH = "python|sql"
+
+
+def search_listings(spark: SparkSession, folder: str, pattern: str = DEFAULT_SEARCH) -> DataFrame:
+    return E.search_listings(jobs(spark, folder), pattern).select(*HISTORY_COLUMNS)
+
+
+def browse_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return E.browse_listings(jobs(spark, folder))

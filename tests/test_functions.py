@@ -168,3 +168,15 @@ def test_resolve_url_and_advert_key(spark):
         ("", None),
         (None, None),
     ]
+
+
+def test_search_literal_and_nulls(spark):
+    from hirescope.operators import explore as E
+
+    df = spark.createDataFrame(
+        [("C++ (dev)", None), ("c++ (DEV) lead", "x"), ("Java", "C++ (dev)"), (None, None)],
+        "title string, company string",
+    )
+    assert E.search_listings(df, "c++ (dev)", regex=False).count() == 3
+    assert E.search_listings(df, "^java$").count() == 1
+    assert E.search_listings(df, "").count() == 4

@@ -63,6 +63,9 @@ CASES = [
     (R.weekly_new_adverts, J(TR.WEEKLY_NEW_ADVERTS_SQL)),
     (R.run_health, J(Q.RUN_HEALTH_SQL)),
     (R.duplicate_report, J(Q.DUPLICATE_REPORT_SQL)),
+    (R.company_name_variants, Q.COMPANY_NAME_VARIANTS_SQL),
+    (R.search_listings, J(E.SEARCH_LISTINGS_SQL)),
+    (R.browse_listings, J(E.BROWSE_LISTINGS_SQL)),
 ]
 
 
