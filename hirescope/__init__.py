@@ -1,0 +1 @@
+"""hirescope: job-listing analytics on Apache Spark (extraction, cleaning, history, reports)."""

@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, reports, dashboard sets, trends, adverts, quality, models."""

@@ -1,0 +1 @@
+"""Readers and writers: collected tables, page extraction, history, snapshots and exports."""
