@@ -3,12 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirescope.functions.text import _col
+from hirescope.functions.text import as_column
 
 
 def scrape_date(ts) -> Column:
     """Date part of a wall-clock timestamp."""
-    return F.to_date(_col(ts))
+    return F.to_date(as_column(ts))
 
 
 def week_num(ts) -> Column:
@@ -17,12 +17,12 @@ def week_num(ts) -> Column:
     ``floor((day_of_year + 6 - weekday) / 7)`` with Monday as weekday 0.  It
     is not the ISO week and carries no year.
     """
-    d = F.to_date(_col(ts))
+    d = F.to_date(as_column(ts))
     n = F.floor((F.dayofyear(d) + F.lit(6) - F.weekday(d)) / F.lit(7))
     return F.lpad(n.cast("string"), 2, "0")
 
 
 def week_start(ts) -> Column:
     """The Monday on or before the date of the timestamp."""
-    d = F.to_date(_col(ts))
+    d = F.to_date(as_column(ts))
     return F.date_sub(d, F.weekday(d))

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hirescope import rules
-from hirescope.functions.text import _col, strip
+from hirescope.functions.text import as_column, strip
 
 
 def _any(conditions):
@@ -40,17 +40,17 @@ def _ascii_ci(text: Column, keyword: str) -> Column:
 
 def classify_job_type(title, rule_list=rules.JOB_TYPE_RULES, otherwise=rules.JOB_TYPE_OTHER) -> Column:
     """One of six job types from substrings of the lower-cased title."""
-    return first_match(F.lower(_col(title)), rule_list, otherwise)
+    return first_match(F.lower(as_column(title)), rule_list, otherwise)
 
 
 def classify_seniority(title, rule_list=rules.SENIORITY_RULES, otherwise=rules.SENIORITY_OTHER) -> Column:
     """One of four seniority levels from substrings of the lower-cased title."""
-    return first_match(F.lower(_col(title)), rule_list, otherwise)
+    return first_match(F.lower(as_column(title)), rule_list, otherwise)
 
 
 def clean_salary(salary, markers=rules.SALARY_MARKERS, blanks=rules.SALARY_BLANKS) -> Column:
     """The stripped salary text when it carries a salary marker, else ``Not specified``."""
-    s = _col(salary)
+    s = as_column(salary)
     stripped = strip(s)
     has_marker = _any([F.lower(s).contains(m) for m in markers])
     return (
@@ -62,7 +62,7 @@ def clean_salary(salary, markers=rules.SALARY_MARKERS, blanks=rules.SALARY_BLANK
 
 def city_bucket(location, rule_list=rules.CITY_RULES, otherwise=rules.CITY_OTHER) -> Column:
     """Seven location buckets; ASCII letters compare case-insensitively."""
-    return first_match(_col(location), rule_list, otherwise, matcher=_ascii_ci)
+    return first_match(as_column(location), rule_list, otherwise, matcher=_ascii_ci)
 
 
 def city_bucket_detailed(
@@ -72,20 +72,20 @@ def city_bucket_detailed(
     missing=rules.CITY_DETAILED_MISSING,
 ) -> Column:
     """Nine location buckets of the dashboard: adds Waterford and a missing label."""
-    loc = _col(location)
+    loc = as_column(location)
     return F.when(loc.isNull(), F.lit(missing)).otherwise(first_match(F.lower(loc), rule_list, otherwise))
 
 
 def work_model(title, summary, rule_list=rules.WORK_MODEL_RULES, otherwise=rules.WORK_MODEL_OTHER) -> Column:
     """Remote, hybrid or on-site from ``title + ' ' + summary`` (null title: on-site)."""
-    text = F.concat(_col(title), F.lit(" "), F.coalesce(_col(summary), F.lit("")))
+    text = F.concat(as_column(title), F.lit(" "), F.coalesce(as_column(summary), F.lit("")))
     return first_match(text, rule_list, otherwise, matcher=_ascii_ci)
 
 
 def resolve_url(url, source, bases=None) -> Column:
     """Prefix the board's origin to links starting with ``/``; other values pass through."""
     bases = rules.URL_BASES if bases is None else bases
-    u, src = _col(url), _col(source)
+    u, src = as_column(url), as_column(source)
     expr = u
     for board, base in bases.items():
         expr = F.when((src == F.lit(board)) & u.startswith("/"), F.concat(F.lit(base), u)).otherwise(expr)
@@ -95,7 +95,7 @@ def resolve_url(url, source, bases=None) -> Column:
 def advert_key(url, source, bases=None) -> Column:
     """Advert identity: the resolved link without its query string; null when there is no link."""
     resolved = resolve_url(url, source, bases)
-    u = _col(url)
+    u = as_column(url)
     return F.when(u.isNull() | (u == F.lit("")), F.lit(None).cast("string")).otherwise(
         F.substring_index(resolved, "?", 1)
     )

@@ -20,18 +20,19 @@ _RUNS_PATTERN = "[" + CASED_CLASS + "]+|[^" + CASED_CLASS + "]+"
 _CASED_START = "^[" + CASED_CLASS + "]"
 
 
-def _col(c) -> Column:
+def as_column(c) -> Column:
+    """A column given by name or as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
 def strip(c) -> Column:
     """Remove leading and trailing whitespace (Python ``str.strip()``)."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.regexp_replace(as_column(c), _STRIP_PATTERN, "")
 
 
 def has_non_blank(c) -> Column:
     """True when the text holds a non-whitespace character; null for null."""
-    return _col(c).rlike(_NON_BLANK_PATTERN)
+    return as_column(c).rlike(_NON_BLANK_PATTERN)
 
 
 def title_case(c) -> Column:
@@ -41,7 +42,7 @@ def title_case(c) -> Column:
     each cased run goes through ``initcap`` (full title-case mapping of its
     first letter, lower case for the rest) and the runs are joined again.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(_RUNS_PATTERN), 0)
+    runs = F.regexp_extract_all(as_column(c), F.lit(_RUNS_PATTERN), 0)
     return F.array_join(
         F.transform(runs, lambda r: F.when(r.rlike(_CASED_START), F.initcap(r)).otherwise(r)),
         "",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.text import _col
+from hirescope.functions.text import as_column
 
 # Trailing words that mark a legal form or a country rather than a name,
 # removed repeatedly from the end of the name.
@@ -25,13 +25,13 @@ LEGAL_SUFFIXES = [
 
 def employer_key(company) -> Column:
     """Lower-cased name without punctuation, ``&``/``and`` joiners at the end, or legal suffixes."""
-    c = F.lower(_col(company))
+    c = F.lower(as_column(company))
     c = F.regexp_replace(c, r"[^\p{L}\p{N}&]+", " ")
     words = "|".join(LEGAL_SUFFIXES)
     # Strip trailing suffix words (and a dangling "&" / "and") until none is left.
     c = F.regexp_replace(c, r"(?:\s+(?:&|and|" + words + r"))+\s*$", "")
     c = F.regexp_replace(F.trim(c), r"\s+", " ")
-    return F.when(c == F.lit(""), F.lower(F.trim(_col(company)))).otherwise(c)
+    return F.when(c == F.lit(""), F.lower(F.trim(as_column(company)))).otherwise(c)
 
 
 def company_alias_resolution(jobs: DataFrame) -> DataFrame:
