@@ -33,8 +33,8 @@ def first_match(text: Column, rule_list, otherwise: str, matcher=None) -> Column
 
 
 def _ascii_ci(text: Column, keyword: str) -> Column:
-    # Java regex (?i) without (?u) folds ASCII letters only, like SQL LIKE in
-    # the original report; the keywords are plain letters.
+    # Java regex (?i) without (?u) folds ASCII letters only, as SQL LIKE does
+    # in engines with ASCII-only case folding; the keywords are plain letters.
     return text.rlike("(?i)" + keyword)
 
 

@@ -92,7 +92,7 @@ def jobs_from_history(history: DataFrame) -> DataFrame:
     return history.withColumn("skills", HF.split_skills("skills_mentioned")).select(*JOBS_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the cleaning steps, written independently of
+# Expected-result SQL (DuckDB) for the cleaning steps, written independently of
 # the rule tables above.  The views ``raw_listings`` etc. are the collected
 # tables; ``jobs`` is the cleaned history.  RE2 has no White_Space class, so
 # Python's whitespace set is spelled out.
@@ -231,7 +231,7 @@ FROM (
 
 
 def with_jobs(sql: str) -> str:
-    """Prefix a reference query with the cleaned history as CTE ``jobs``."""
+    """Prefix an expected-result query with the cleaned history as CTE ``jobs``."""
     body = sql.strip()
     if body[:5].upper() == "WITH ":
         return f"WITH jobs AS ({CLEAN_LISTINGS_SQL}),\n{body[5:]}"

@@ -153,7 +153,7 @@ def browse_listings(jobs: DataFrame) -> DataFrame:
     return jobs.select(*[F.col(c).alias(label) for c, label in BROWSE_COLUMNS if c in jobs.columns])
 
 
-# Reference SQL (DuckDB) of the dashboard sets with every facet at All,
+# Expected-result SQL (DuckDB) of the dashboard sets with every facet at All,
 # over the cleaned history ``jobs`` (see ``cleaning.with_jobs``).
 FACET_OPTIONS_SQL = """
 SELECT 'job_type' AS facet, job_type AS value FROM jobs WHERE job_type IS NOT NULL

@@ -94,7 +94,7 @@ def company_name_variants(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).  RUN_HEALTH_SQL and DUPLICATE_REPORT_SQL read the
+# Expected-result SQL (DuckDB).  RUN_HEALTH_SQL and DUPLICATE_REPORT_SQL read the
 # collected tables and ``jobs`` (see ``cleaning.with_jobs``).
 RUN_HEALTH_SQL = """
 SELECT r.run_id, r.collector, r.capture, r.finished_at IS NULL AS crashed,

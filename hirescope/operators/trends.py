@@ -121,7 +121,7 @@ def weekly_new_adverts(jobs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the cleaned history ``jobs`` (see ``cleaning.with_jobs``).
+# Expected-result SQL (DuckDB) over the cleaned history ``jobs`` (see ``cleaning.with_jobs``).
 _WEEK_SQL = "date_trunc('week', scraped_at)::DATE"
 _ADVERT_SQL = """CASE WHEN url IS NULL OR url = '' THEN NULL
   ELSE split_part(CASE WHEN source = 'VacancyHub.example' AND starts_with(url, '/')

@@ -1,10 +1,9 @@
 """Keyword rule tables used by the classifiers, as plain data.
 
 Each rule set is an ordered list of ``(label, keywords)``; the first rule
-with any keyword present wins.  The values are the published behaviour of
-the original dashboard and report, so they are listed here verbatim and in
-their original order.  Every classifier takes its table as a parameter with
-these as defaults.
+with any keyword present wins.  The order matters and is part of each
+rule set's definition, so the values are listed verbatim and in rule order.
+Every classifier takes its table as a parameter with these as defaults.
 """
 
 INTERN_LABEL = "Internship / Graduate"

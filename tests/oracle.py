@@ -1,4 +1,4 @@
-"""Helpers comparing a Spark result with DuckDB reference SQL over the same tables."""
+"""Helpers comparing a Spark result with DuckDB expected-result SQL over the same tables."""
 
 import datetime as dt
 import math

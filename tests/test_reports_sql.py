@@ -1,4 +1,4 @@
-"""Reports and dashboard sets compared with their DuckDB reference SQL on the sf0.01 tables."""
+"""Reports and dashboard sets compared with their DuckDB expected-result SQL on the sf0.01 tables."""
 
 import pytest
 
