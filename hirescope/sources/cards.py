@@ -256,32 +256,38 @@ def extract_page(source: str, html: str | None):
         return False, 0, []
 
 
+# Pages converted to Python objects at a time: bounds worker memory however
+# large the Arrow batches Spark sends are (pages are tens of kilobytes each).
+PAGES_PER_SLICE = 256
+
+
 def parse_batches(batches):
     """``mapInArrow`` body: page batches in, one parsed-page row per page out."""
     import pyarrow as pa
 
     out_schema = _arrow_schema()
-    for batch in batches:
-        cols = batch.to_pydict()
-        parsed, n_cards, found = [], [], []
-        for source, html in zip(cols["source"], cols["html"]):
-            ok, n, cards = extract_page(source, html)
-            parsed.append(ok)
-            n_cards.append(n)
-            found.append(cards)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("run_id"),
-                batch.column("source"),
-                batch.column("search_term"),
-                batch.column("page_no"),
-                batch.column("fetched_at"),
-                pa.array(parsed, pa.bool_()),
-                pa.array(n_cards, pa.int32()),
-                pa.array(found, out_schema.field("cards").type),
-            ],
-            schema=out_schema,
-        )
+    for whole in batches:
+        for start in range(0, whole.num_rows, PAGES_PER_SLICE):
+            batch = whole.slice(start, PAGES_PER_SLICE)
+            parsed, n_cards, found = [], [], []
+            for source, html in zip(batch.column("source").to_pylist(), batch.column("html").to_pylist()):
+                ok, n, cards = extract_page(source, html)
+                parsed.append(ok)
+                n_cards.append(n)
+                found.append(cards)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("run_id"),
+                    batch.column("source"),
+                    batch.column("search_term"),
+                    batch.column("page_no"),
+                    batch.column("fetched_at"),
+                    pa.array(parsed, pa.bool_()),
+                    pa.array(n_cards, pa.int32()),
+                    pa.array(found, out_schema.field("cards").type),
+                ],
+                schema=out_schema,
+            )
 
 
 def _arrow_schema():
