@@ -49,8 +49,6 @@ def company_alias_resolution(jobs: DataFrame) -> DataFrame:
         F.sum("company_listings").alias("employer_listings"),
         F.count(F.lit(1)).alias("variants"),
     )
-    return (
-        keyed.join(employers, "employer_key")
-        .select("company", "employer_key", "employer", "company_listings", "employer_listings", "variants")
-        .orderBy(F.desc("employer_listings"), "employer_key", "company")
+    return keyed.join(employers, "employer_key").select(
+        "company", "employer_key", "employer", "company_listings", "employer_listings", "variants"
     )

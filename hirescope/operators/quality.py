@@ -2,7 +2,9 @@
 
 All of them aggregate per run or per company first and join the small
 aggregates on their key, so each input table is scanned once per report
-and no row-level join is needed.
+and no row-level join is needed.  Their outputs grow with the data, so
+they are returned unsorted: a global sort would add a range shuffle that
+no consumer needs.
 """
 
 from pyspark.sql import DataFrame
@@ -42,7 +44,7 @@ def run_health(crawl_runs: DataFrame, raw: DataFrame, pages: DataFrame) -> DataF
         F.coalesce("failed_pages", zero).alias("failed_pages"),
         F.coalesce("raw_rows", zero).alias("raw_rows"),
         F.coalesce("kept_rows", zero).alias("kept_rows"),
-    ).orderBy("run_id")
+    )
 
 
 def duplicate_report(raw: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
         (F.col("_distinct") - F.col("blank_titles") - F.coalesce("kept", zero)).alias("duplicates_removed"),
         F.coalesce("kept", zero).alias("kept"),
         F.coalesce("collide_after_normalising", zero).alias("collide_after_normalising"),
-    ).orderBy("run_id")
+    )
 
 
 def company_name_variants(raw: DataFrame) -> DataFrame:
@@ -90,7 +92,6 @@ def company_name_variants(raw: DataFrame) -> DataFrame:
         .withColumn("spellings", F.size("variants").cast("long"))
         .filter(F.col("spellings") >= 2)
         .select("company", "spellings", "listings", "variants")
-        .orderBy(F.desc("spellings"), "company")
     )
 
 

@@ -26,10 +26,8 @@ def company_weekly_trend(jobs: DataFrame) -> DataFrame:
     """Listings per company and week, with the change from the company's previous active week."""
     counts = _week(jobs).groupBy("company", "week_start").agg(F.count(F.lit(1)).alias("listings"))
     w = Window.partitionBy("company").orderBy("week_start")
-    return (
-        counts.withColumn("prev_listings", F.lag("listings").over(w))
-        .withColumn("change", F.col("listings") - F.col("prev_listings"))
-        .orderBy(F.asc_nulls_first("company"), "week_start")
+    return counts.withColumn("prev_listings", F.lag("listings").over(w)).withColumn(
+        "change", F.col("listings") - F.col("prev_listings")
     )
 
 

@@ -81,3 +81,17 @@ def test_skill_pairs_match_brute_force(spark, sf0001):
             expected[(a, b)] = expected.get((a, b), 0) + 1
     got = {(r.skill_a, r.skill_b): r.listings for r in trends.skill_cooccurrence(jobs).collect()}
     assert got == expected
+
+
+def test_employer_resolution_merges_legal_forms(spark):
+    from hirescope.operators import companies
+
+    names = ["Corrib Data Ltd.", "Corrib Data", "CORRIB DATA LIMITED", "Silver Insights Ireland", "Silver Insights",
+             "Bramble Systems & Co", "Bramble Systems", "Cork Data", "Ireland"]
+    df = spark.createDataFrame([(n,) for n in names], "company string")
+    keys = {r.company: r.employer_key for r in companies.company_alias_resolution(df).collect()}
+    assert keys["Corrib Data Ltd."] == keys["Corrib Data"] == keys["CORRIB DATA LIMITED"] == "corrib data"
+    assert keys["Silver Insights Ireland"] == keys["Silver Insights"] == "silver insights"
+    assert keys["Bramble Systems & Co"] == keys["Bramble Systems"] == "bramble systems"
+    assert keys["Cork Data"] == "cork data"
+    assert keys["Ireland"] == "ireland"
