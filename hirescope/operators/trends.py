@@ -119,6 +119,39 @@ def weekly_new_adverts(jobs: DataFrame) -> DataFrame:
     )
 
 
+def employer_weekly_trend(jobs: DataFrame, employer_key) -> DataFrame:
+    """Listings per resolved employer and week, with the change from its previous active week.
+
+    ``employer_key`` maps a company column to its employer (see
+    :func:`hirescope.operators.companies.employer_key`).
+    """
+    keyed = jobs.withColumn("employer_key", employer_key(F.col("company")))
+    counts = _week(keyed).groupBy("employer_key", "week_start").agg(F.count(F.lit(1)).alias("listings"))
+    w = Window.partitionBy("employer_key").orderBy("week_start")
+    return counts.withColumn("prev_listings", F.lag("listings").over(w)).withColumn(
+        "change", F.col("listings") - F.col("prev_listings")
+    )
+
+
+def advert_weekly_trend(linked: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per week: linked adverts live, and adverts whose first sighting falls in that week.
+
+    ``linked`` is the output of advert linking (one advert id per row).
+    """
+    rows = _week(jobs.select("run_id", "seq", "scraped_at")).join(linked, ["run_id", "seq"])
+    advert = F.struct("advert_run_id", "advert_seq")
+    active = rows.groupBy("week_start").agg(F.countDistinct(advert).alias("active_adverts"))
+    first = (
+        rows.groupBy(advert.alias("_advert"))
+        .agg(F.min("scraped_at").alias("first_seen"))
+        .groupBy(HF.week_start("first_seen").alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("new_adverts"))
+    )
+    return active.join(first, "week_start", "left").select(
+        "week_start", "active_adverts", F.coalesce("new_adverts", F.lit(0)).cast("long").alias("new_adverts")
+    )
+
+
 # Expected-result SQL (DuckDB) over the cleaned history ``jobs`` (see ``cleaning.with_jobs``).
 _WEEK_SQL = "date_trunc('week', scraped_at)::DATE"
 _ADVERT_SQL = """CASE WHEN url IS NULL OR url = '' THEN NULL

@@ -377,3 +377,12 @@ def search_listings(spark: SparkSession, folder: str, pattern: str = DEFAULT_SEA
 
 def browse_listings(spark: SparkSession, folder: str) -> DataFrame:
     return E.browse_listings(jobs(spark, folder))
+
+
+def employer_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.employer_weekly_trend(jobs(spark, folder), CO.employer_key)
+
+
+def advert_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    j = jobs(spark, folder)
+    return TR.advert_weekly_trend(AD.advert_linking(j), j)

@@ -95,3 +95,16 @@ def test_employer_resolution_merges_legal_forms(spark):
     assert keys["Bramble Systems & Co"] == keys["Bramble Systems"] == "bramble systems"
     assert keys["Cork Data"] == "cork data"
     assert keys["Ireland"] == "ireland"
+
+
+def test_weekly_trend_laws(spark, sf0001):
+    from hirescope.operators import companies
+
+    jobs = reports.jobs(spark, sf0001)
+    total = jobs.count()
+    employer = trends.employer_weekly_trend(jobs, companies.employer_key).collect()
+    assert sum(r.listings for r in employer) == total
+    linked = adverts.advert_linking(jobs)
+    weekly = trends.advert_weekly_trend(linked, jobs).collect()
+    assert sum(r.new_adverts for r in weekly) == linked.select("advert_run_id", "advert_seq").distinct().count()
+    assert all(r.new_adverts <= r.active_adverts for r in weekly)
