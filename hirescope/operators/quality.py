@@ -7,6 +7,8 @@ they are returned unsorted: a global sort would add a range shuffle that
 no consumer needs.
 """
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +17,20 @@ from hirescope.operators import cleaning as C
 from hirescope.sources import extract
 
 
-def run_health(crawl_runs: DataFrame, raw: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per collection run: crash flag, landing delay, pages, failed pages, raw and kept rows."""
+def run_health(crawl_runs: DataFrame, raw: DataFrame, pages: DataFrame, jobs: DataFrame | None = None) -> DataFrame:
+    """Per collection run: crash flag, landing delay, pages, failed pages, raw and kept rows.
+
+    ``jobs`` is the cleaned history of ``raw`` when already at hand; it is
+    cleaned here otherwise.
+    """
     page_counts = (
         extract.distinct_pages(pages.select(*extract.PAGE_KEY, F.col("html").isNull().alias("_failed")))
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("pages"), F.count_if("_failed").cast("long").alias("failed_pages"))
     )
     raw_counts = C.distinct_raw(raw).groupBy("run_id").agg(F.count(F.lit(1)).alias("raw_rows"))
-    kept_counts = C.clean_listings(raw).groupBy("run_id").agg(F.count(F.lit(1)).alias("kept_rows"))
+    jobs = C.clean_listings(raw) if jobs is None else jobs
+    kept_counts = jobs.groupBy("run_id").agg(F.count(F.lit(1)).alias("kept_rows"))
     delay = F.floor(F.expr("timestampdiff(MICROSECOND, started_at, landed_at)") / F.lit(60_000_000)).cast("long")
     runs = crawl_runs.select(
         "run_id",
@@ -47,9 +54,12 @@ def run_health(crawl_runs: DataFrame, raw: DataFrame, pages: DataFrame) -> DataF
     )
 
 
-def duplicate_report(raw: DataFrame) -> DataFrame:
+def duplicate_report(raw: DataFrame, jobs: DataFrame | None = None) -> DataFrame:
     """Per run: raw rows, re-delivered copies, blank titles, duplicates removed, kept rows,
-    and kept rows whose normalised (title, company) repeats an earlier kept row."""
+    and kept rows whose normalised (title, company) repeats an earlier kept row.
+
+    ``jobs`` is the cleaned history of ``raw`` when already at hand.
+    """
     stored = raw.groupBy("run_id").agg(F.count(F.lit(1)).alias("raw_rows"))
     distinct = (
         C.distinct_raw(raw)
@@ -59,9 +69,9 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
             F.count_if(~F.coalesce(HF.has_non_blank("title"), F.lit(False))).cast("long").alias("blank_titles"),
         )
     )
+    jobs = C.clean_listings(raw) if jobs is None else jobs
     kept = (
-        C.clean_listings(raw)
-        .groupBy("run_id", "title", "company")
+        jobs.groupBy("run_id", "title", "company")
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("run_id")
         .agg(

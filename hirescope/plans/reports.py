@@ -291,12 +291,15 @@ def weekly_new_adverts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_health(spark: SparkSession, folder: str) -> DataFrame:
     return Q.run_health(
-        tables.crawl_runs(spark, folder), tables.raw_listings(spark, folder), tables.listing_pages(spark, folder)
+        tables.crawl_runs(spark, folder),
+        tables.raw_listings(spark, folder),
+        tables.listing_pages(spark, folder),
+        jobs(spark, folder),
     )
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.duplicate_report(tables.raw_listings(spark, folder))
+    return Q.duplicate_report(tables.raw_listings(spark, folder), jobs(spark, folder))
 
 
 def company_name_variants(spark: SparkSession, folder: str) -> DataFrame:
