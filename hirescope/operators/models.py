@@ -7,6 +7,10 @@ keyword rule's own label (so the model starts from the rules and learns
 where reviewers systematically disagree, e.g. machine-learning engineers
 judged as data scientists).
 
+Predictions stay with the keyword rule unless the model gives its own
+label a clear probability lead (``OVERRIDE_MARGIN``), which keeps small
+review sets from overriding the rules on weak evidence.
+
 A holdout of about a third of the reviewed listings is chosen by a hash
 of ``(run_id, seq)``, i.e. without looking at labels; the model never sees
 it.  Training and prediction are distributed Spark ML stages, and
@@ -17,14 +21,17 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, OneHotEncoder, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, NGram, OneHotEncoder, RegexTokenizer, StringIndexer
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # One listing in HOLDOUT_BUCKETS goes to the holdout.
 HOLDOUT_BUCKETS = 3
 HASH_FEATURES = 1 << 12
+# Probability lead the model needs over the keyword rule's label to override it.
+OVERRIDE_MARGIN = 0.5
 
 
 def holdout_flag() -> F.Column:
@@ -62,11 +69,12 @@ def _pipeline(rule_col: str, reg: float) -> Pipeline:
 
 
 class LabelModel:
-    """A fitted feature pipeline and classifier, with the label names of its classes."""
+    """A fitted feature pipeline and classifier, with its class labels and the rule column."""
 
-    def __init__(self, pipeline: PipelineModel, labels: list[str]):
+    def __init__(self, pipeline: PipelineModel, labels: list[str], rule_col: str):
         self.pipeline = pipeline
         self.labels = labels
+        self.rule_col = rule_col
 
 
 def train(jobs: DataFrame, reviews: DataFrame, label_col: str, rule_col: str, reg: float = 0.01) -> LabelModel:
@@ -74,20 +82,39 @@ def train(jobs: DataFrame, reviews: DataFrame, label_col: str, rule_col: str, re
     data = reviewed(jobs, reviews, label_col).filter(~F.col("holdout"))
     indexer = StringIndexer(inputCol="label", outputCol="_label_ix", stringOrderType="alphabetAsc").fit(data)
     pipeline = _pipeline(rule_col, reg).fit(indexer.transform(data))
-    return LabelModel(pipeline, list(indexer.labels))
-
+    return LabelModel(pipeline, list(indexer.labels), rule_col)
 
-def predict(model: LabelModel, jobs: DataFrame, out_col: str) -> DataFrame:
-    """``run_id, seq, <out_col>`` for every row, mapping predicted classes back to labels."""
-    scored = model.pipeline.transform(jobs)
-    to_label = IndexToString(inputCol="_pred_ix", outputCol=out_col, labels=model.labels)
-    return to_label.transform(scored).select("run_id", "seq", out_col)
 
+def predict(model: LabelModel, jobs: DataFrame, out_col: str, margin: float = OVERRIDE_MARGIN) -> DataFrame:
+    """``run_id, seq, <out_col>`` for every row.
 
-def holdout_accuracy(model: LabelModel, jobs: DataFrame, reviews: DataFrame, label_col: str, rule_col: str, out_col: str) -> DataFrame:
+    The model's label replaces the keyword rule's only when the model gives
+    it at least ``margin`` more probability than the rule's label, so the
+    rules stand wherever the reviews taught the model nothing confident.
+    """
+    scored = model.pipeline.transform(jobs)
+    probs = vector_to_array("probability")
+    labels = F.array(*[F.lit(x) for x in model.labels])
+    best = F.element_at(labels, F.col("_pred_ix").cast("int") + 1)
+    rule_ix = F.array_position(labels, F.col(model.rule_col)).cast("int")
+    rule_p = F.when(rule_ix > 0, F.element_at(probs, F.greatest(rule_ix, F.lit(1)))).otherwise(F.lit(0.0))
+    best_p = F.array_max(probs)
+    choice = F.when(best_p - rule_p >= F.lit(margin), best).otherwise(F.col(model.rule_col))
+    return scored.select("run_id", "seq", choice.alias(out_col))
+
+
+def holdout_accuracy(
+    model: LabelModel,
+    jobs: DataFrame,
+    reviews: DataFrame,
+    label_col: str,
+    rule_col: str,
+    out_col: str,
+    margin: float = OVERRIDE_MARGIN,
+) -> DataFrame:
     """One row: holdout reviews, and the share the model and the rules label as reviewed."""
     hold = reviewed(jobs, reviews, label_col).filter(F.col("holdout"))
-    preds = predict(model, hold.drop("label"), out_col)
+    preds = predict(model, hold.drop("label"), out_col, margin)
     scored = hold.select("run_id", "seq", "label", rule_col).join(preds, ["run_id", "seq"])
     n = F.count(F.lit(1))
     return scored.agg(
