@@ -79,6 +79,34 @@ def kpis(filtered: DataFrame) -> DataFrame:
     )
 
 
+def facet_kpis(jobs: DataFrame) -> DataFrame:
+    """The five headline figures for every facet selection at once, ``All`` included.
+
+    One row per combination of job type, board and seniority values, each
+    facet also taken as ``All``: exactly what :func:`kpis` gives for that
+    selection.  Rows are first reduced to one per (facets, company) with a
+    partial aggregate, and the cube runs over that reduced table, so the
+    eight-fold expansion of grouping sets never touches the raw history.
+    """
+    reduced = jobs.groupBy(*FACETS, "company").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("job_type") == F.lit(rules.INTERN_LABEL)).alias("_intern"),
+        F.count_if(~F.col("salary_clean").eqNullSafe(F.lit(rules.NO_SALARY))).alias("_salary"),
+    )
+    cubed = reduced.cube(*FACETS).agg(
+        F.sum("_n").cast("long").alias("total_listings"),
+        F.countDistinct("company").alias("unique_companies"),
+        F.sum("_intern").cast("long").alias("internship_roles"),
+        F.sum("_salary").cast("long").alias("roles_with_salary"),
+        F.size(F.collect_set("source")).cast("long").alias("sources_scraped"),
+        *[F.grouping(c).alias(f"_all_{c}") for c in FACETS],
+    )
+    facets = [F.when(F.col(f"_all_{c}") == 1, F.lit(ALL)).otherwise(F.col(c)).alias(c) for c in FACETS]
+    return cubed.select(
+        *facets, "total_listings", "unique_companies", "internship_roles", "roles_with_salary", "sources_scraped"
+    )
+
+
 def _value_counts(df: DataFrame, key: Column, key_name: str, count_name: str) -> DataFrame:
     return (
         df.select(key.alias(key_name))
@@ -222,3 +250,15 @@ SELECT title AS "Title", company AS "Company", location AS "Location", job_type
        source AS "Source", posted AS "Posted"
 FROM jobs
 """
+
+FACET_KPIS_SQL = """
+SELECT CASE WHEN grouping(job_type) = 1 THEN 'All' ELSE job_type END AS job_type,
+       CASE WHEN grouping(source) = 1 THEN 'All' ELSE source END AS source,
+       CASE WHEN grouping(seniority) = 1 THEN 'All' ELSE seniority END AS seniority,
+       count(*)::BIGINT AS total_listings,
+       count(DISTINCT company)::BIGINT AS unique_companies,
+       count(*) FILTER (WHERE job_type = 'Internship / Graduate')::BIGINT AS internship_roles,
+       count(*) FILTER (WHERE salary_clean IS DISTINCT FROM 'Not specified')::BIGINT AS roles_with_salary,
+       count(DISTINCT source)::BIGINT AS sources_scraped
+FROM jobs GROUP BY CUBE (job_type, source, seniority)
+"""

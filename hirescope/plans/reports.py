@@ -234,6 +234,10 @@ def kpis(spark: SparkSession, folder: str) -> DataFrame:
     return E.kpis(E.facet_filter(jobs(spark, folder)))
 
 
+def facet_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return E.facet_kpis(jobs(spark, folder))
+
+
 def job_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     return E.job_type_counts(E.facet_filter(jobs(spark, folder)))
 

@@ -45,6 +45,7 @@ CASES = [
     (R.facet_options, J(E.FACET_OPTIONS_SQL)),
     (R.filter_status, J(E.FILTER_STATUS_SQL)),
     (R.kpis, J(E.KPIS_SQL)),
+    (R.facet_kpis, J(E.FACET_KPIS_SQL)),
     (R.job_type_counts, J(E.JOB_TYPE_COUNTS_SQL)),
     (R.seniority_counts, J(E.SENIORITY_COUNTS_SQL)),
     (R.company_counts, J(E.COMPANY_COUNTS_SQL)),
@@ -92,3 +93,12 @@ def test_laws(spark, sf001):
     for r in R.duplicate_report(spark, sf001).collect():
         assert r.raw_rows == r.redelivered + r.blank_titles + r.duplicates_removed + r.kept
         assert r.kept == 0 or r.collide_after_normalising < r.kept
+
+
+def test_facet_kpis_equal_filtered_kpis(spark, sf001):
+    jobs = R.jobs(spark, sf001)
+    cube = {(r.job_type, r.source, r.seniority): tuple(r)[3:] for r in E.facet_kpis(jobs).collect()}
+    for selection in [("All", "All", "All"), ("Data Analyst", "All", "Senior"), ("All", "NetCards", "All"),
+                      ("Internship / Graduate", "VacancyHub.example", "Junior / Entry")]:
+        expected = tuple(E.kpis(E.facet_filter(jobs, *selection)).first())
+        assert cube.get(selection, (0, 0, 0, 0, 0)) == expected, selection
