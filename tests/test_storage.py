@@ -78,3 +78,28 @@ def test_export_filtered_round_trip(spark, sf0001):
     expected = jobs.filter(F.col("source") == "NetCards").select(*HISTORY_COLUMNS)
     assert _sorted(out.drop("city").collect()) == _sorted(expected.collect())
     assert out.filter(F.col("city").isNull()).count() == 0
+
+
+def test_page_ingest_twice_keeps_one_copy(spark):
+    from test_extract import card_a, page
+
+    from hirescope.schema import LISTING_PAGES
+
+    pages = spark.createDataFrame(
+        [
+            (7, "NetCards", "t", 1, T, page(card_a(title="analyst", href="/a"), card_a(title="ANALYST", href="/b"))),
+            (7, "NetCards", "t", 2, T + dt.timedelta(seconds=3), page(card_a(title="analyst", href="/c"))),
+            (8, "NetCards", "t", 1, T, "<html><body>No results</body></html>"),
+        ],
+        LISTING_PAGES,
+    )
+    runs = spark.createDataFrame([(7, "c", "html", T, T, T, ["t"]), (8, "c", "html", T, T, T, ["t"])], CRAWL_RUNS)
+    base = S.fresh_folder(spark, "test-page-ingest")
+    paths = [f"{base}/history", f"{base}/snapshots", f"{base}/quarantine"]
+    first = _sorted(ingest.ingest_page_runs(spark, pages, runs, *paths, f"{base}/stage-1").collect())
+    second = _sorted(ingest.ingest_page_runs(spark, pages, runs, *paths, f"{base}/stage-2").collect())
+    # Dedupe within the run keeps both spellings; the run without cards writes nothing.
+    assert [(r[0], r[1], r[2]) for r in first] == [(7, 1, "Analyst"), (7, 2, "Analyst")]
+    assert second == first
+    assert S.scan_listings(spark, paths[0]).count() == 2
+    assert [r.rows for r in S.snapshot_counts(spark, paths[1]).collect()] == [2]
