@@ -8,8 +8,9 @@ where reviewers systematically disagree, e.g. machine-learning engineers
 judged as data scientists).
 
 Predictions stay with the keyword rule unless the model gives its own
-label a clear probability lead (``OVERRIDE_MARGIN``), which keeps small
-review sets from overriding the rules on weak evidence.
+label a clear probability lead; the lead required is tuned on a share of
+the training reviews, which keeps small review sets from overriding the
+rules on weak evidence while large ones can trust the model.
 
 A holdout of about a third of the reviewed listings is chosen by a hash
 of ``(run_id, seq)``, i.e. without looking at labels; the model never sees
@@ -30,8 +31,12 @@ from pyspark.sql import functions as F
 # One listing in HOLDOUT_BUCKETS goes to the holdout.
 HOLDOUT_BUCKETS = 3
 HASH_FEATURES = 1 << 12
-# Probability lead the model needs over the keyword rule's label to override it.
+# Probability lead the model needs over the keyword rule's label to override
+# it: tuned per model among MARGINS on a share of the training reviews, with
+# OVERRIDE_MARGIN as the fallback when that share is too small to tell.
 OVERRIDE_MARGIN = 0.5
+MARGINS = (0.0, 0.25, 0.5)
+TUNE_BUCKETS = 3
 
 
 def holdout_flag() -> F.Column:
@@ -69,38 +74,68 @@ def _pipeline(rule_col: str, reg: float) -> Pipeline:
 
 
 class LabelModel:
-    """A fitted feature pipeline and classifier, with its class labels and the rule column."""
+    """A fitted feature pipeline and classifier, its class labels, rule column and override margin."""
 
-    def __init__(self, pipeline: PipelineModel, labels: list[str], rule_col: str):
+    def __init__(self, pipeline: PipelineModel, labels: list[str], rule_col: str, margin: float = OVERRIDE_MARGIN):
         self.pipeline = pipeline
         self.labels = labels
         self.rule_col = rule_col
+        self.margin = margin
 
 
-def train(jobs: DataFrame, reviews: DataFrame, label_col: str, rule_col: str, reg: float = 0.01) -> LabelModel:
-    """Fit the title model on the non-holdout reviews."""
-    data = reviewed(jobs, reviews, label_col).filter(~F.col("holdout"))
+def _fit(data: DataFrame, rule_col: str, reg: float) -> LabelModel:
     indexer = StringIndexer(inputCol="label", outputCol="_label_ix", stringOrderType="alphabetAsc").fit(data)
     pipeline = _pipeline(rule_col, reg).fit(indexer.transform(data))
     return LabelModel(pipeline, list(indexer.labels), rule_col)
 
 
-def predict(model: LabelModel, jobs: DataFrame, out_col: str, margin: float = OVERRIDE_MARGIN) -> DataFrame:
-    """``run_id, seq, <out_col>`` for every row.
-
-    The model's label replaces the keyword rule's only when the model gives
-    it at least ``margin`` more probability than the rule's label, so the
-    rules stand wherever the reviews taught the model nothing confident.
-    """
-    scored = model.pipeline.transform(jobs)
+def _choice(model: LabelModel, margin: float) -> F.Column:
+    """The model's label where it leads the rule's label by ``margin`` in probability, else the rule's."""
     probs = vector_to_array("probability")
     labels = F.array(*[F.lit(x) for x in model.labels])
     best = F.element_at(labels, F.col("_pred_ix").cast("int") + 1)
     rule_ix = F.array_position(labels, F.col(model.rule_col)).cast("int")
     rule_p = F.when(rule_ix > 0, F.element_at(probs, F.greatest(rule_ix, F.lit(1)))).otherwise(F.lit(0.0))
-    best_p = F.array_max(probs)
-    choice = F.when(best_p - rule_p >= F.lit(margin), best).otherwise(F.col(model.rule_col))
-    return scored.select("run_id", "seq", choice.alias(out_col))
+    return F.when(F.array_max(probs) - rule_p >= F.lit(margin), best).otherwise(F.col(model.rule_col))
+
+
+def tune_margin(data: DataFrame, rule_col: str, reg: float, margins=MARGINS) -> float:
+    """Pick the override margin on a tuning share of the training reviews (never the holdout).
+
+    A model fitted on the rest is scored at every candidate margin; the
+    most accurate margin wins, ties going to the larger (more cautious) one.
+    """
+    tune = F.pmod(F.xxhash64("run_id", "seq", F.lit("tune")), F.lit(TUNE_BUCKETS)) == 0
+    fit_part, tune_part = data.filter(~tune), data.filter(tune)
+    if fit_part.select("label").distinct().count() < 2 or tune_part.isEmpty():
+        return OVERRIDE_MARGIN
+    model = _fit(fit_part, rule_col, reg)
+    scored = model.pipeline.transform(tune_part)
+    hits = scored.agg(*[F.count_if(_choice(model, m) == F.col("label")).alias(f"m{i}") for i, m in enumerate(margins)])
+    row = hits.first()
+    return max(margins, key=lambda m: (row[f"m{margins.index(m)}"], m))
+
+
+def train(jobs: DataFrame, reviews: DataFrame, label_col: str, rule_col: str, reg: float = 0.01) -> LabelModel:
+    """Fit the title model on the non-holdout reviews, with a margin tuned on part of them."""
+    data = reviewed(jobs, reviews, label_col).filter(~F.col("holdout")).cache()
+    margin = tune_margin(data, rule_col, reg)
+    model = _fit(data, rule_col, reg)
+    model.margin = margin
+    data.unpersist()
+    return model
+
+
+def predict(model: LabelModel, jobs: DataFrame, out_col: str, margin: float | None = None) -> DataFrame:
+    """``run_id, seq, <out_col>`` for every row.
+
+    The model's label replaces the keyword rule's only when the model gives
+    it at least ``margin`` (default: the model's tuned margin) more
+    probability than the rule's label, so the rules stand wherever the
+    reviews taught the model nothing confident.
+    """
+    margin = model.margin if margin is None else margin
+    return model.pipeline.transform(jobs).select("run_id", "seq", _choice(model, margin).alias(out_col))
 
 
 def holdout_accuracy(
@@ -110,7 +145,7 @@ def holdout_accuracy(
     label_col: str,
     rule_col: str,
     out_col: str,
-    margin: float = OVERRIDE_MARGIN,
+    margin: float | None = None,
 ) -> DataFrame:
     """One row: holdout reviews, and the share the model and the rules label as reviewed."""
     hold = reviewed(jobs, reviews, label_col).filter(F.col("holdout"))
