@@ -41,7 +41,9 @@ def history_path(spark: SparkSession, folder: str) -> str:
     if not S.is_published(spark, target):
         staged = S.fresh_folder(spark, "history-build")
         cleaned = C.history_rows(C.clean_listings(tables.raw_listings(spark, folder)))
-        cleaned.write.mode("overwrite").parquet(staged)
+        # Sorting each task's rows by run keeps row-group statistics tight, so
+        # run filters skip row groups; it adds no shuffle.
+        cleaned.sortWithinPartitions("run_id", "seq").write.mode("overwrite").parquet(staged)
         S.publish(spark, staged, target)
     return target
 
