@@ -21,7 +21,7 @@ SIZES = (4, 5, 6)
 #: N-grams are hashed to this many slots.
 SLOTS = 1 << 20
 #: A slot is a feature if its log-count ratio is this many standard errors from zero.
-MIN_Z = 4.0
+MIN_Z = 3.0
 #: The most features, those furthest from zero.
 MAX_FEATURES = 8192
 #: The most labelled rows that a model is fitted on, so that fitting takes bounded memory.
@@ -78,19 +78,20 @@ def _count(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, toxic: np.ndarray, n: int, steps: int = 400):
     """Weights and offset of a logistic regression on sparse features, by accelerated gradient steps."""
-    n_rows, ridge = len(toxic), 1e-4
-    norms = np.bincount(rows, values * values, n_rows) + 1
+    # The offset is the weight of a feature that all rows have; a large value lets it settle as fast as the others.
+    n_rows, ridge, constant = len(toxic), 1e-5, 10.0
+    norms = np.bincount(rows, values * values, n_rows) + constant**2
     rate = 4.0 / np.quantile(norms, 0.999)
-    weights = ahead = np.zeros(n + 1)
+    weights = ahead = np.append(np.zeros(n), -3 / constant)
     for step in range(steps):
-        scores = np.bincount(rows, ahead[columns] * values, n_rows) + ahead[n]
+        scores = np.bincount(rows, ahead[columns] * values, n_rows) + constant * ahead[n]
         wrong = 1 / (1 + np.exp(-np.clip(scores, -40, 40))) - toxic
-        slope = np.append(np.bincount(columns, wrong[rows] * values, n), wrong.sum()) / n_rows
+        slope = np.append(np.bincount(columns, wrong[rows] * values, n), constant * wrong.sum()) / n_rows
         slope[:n] += ridge * ahead[:n]
         moved = ahead - rate * slope
         ahead = moved + step / (step + 3) * (moved - weights)
         weights = moved
-    return weights[:n], weights[n]
+    return weights[:n], constant * weights[n]
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Model:
