@@ -26,3 +26,11 @@ def week_start(ts) -> Column:
     """The Monday on or before the date of the timestamp."""
     d = F.to_date(as_column(ts))
     return F.date_sub(d, F.weekday(d))
+
+
+def wall_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, as if no clock ever changed."""
+    c = as_column(ts)
+    days = F.date_diff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = (days * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
