@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link menuitem meta param source track wbr "
@@ -121,8 +122,12 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        # (text, hidden) pairs; hidden text is kept for structure only.
-        self.stack[-1].children.append((data, self.stack[-1].hidden))
+        # (text, hidden) pairs; hidden text is kept for structure only.  The parser hands over text
+        # with a bare "<" in pieces, which belong together.
+        children = self.stack[-1].children
+        if children and not isinstance(children[-1], Element):
+            data = children.pop()[0] + data
+        children.append((data, self.stack[-1].hidden))
 
 
 def parse_html(html: str) -> Element:
@@ -132,128 +137,106 @@ def parse_html(html: str) -> Element:
     return builder.root
 
 
-# Board A: card layout with fallbacks. ---------------------------------------
-_A_CARD = re.compile("base-card")
-_A_CARD_FALLBACK = re.compile("result-card|jobs-search")
-_A_TITLE = re.compile("base-search-card__title")
-_A_TITLE_SPAN = re.compile("title")
-_A_COMPANY = re.compile("base-search-card__subtitle")
-_A_COMPANY_LINK = re.compile("hidden-nested-link")
-_A_LOCATION = re.compile("job-search-card__location|location")
-_A_POSTED = re.compile("listed-time|date")
-
-# Board B: block layout, at most 50 candidates, salary captured. -------------
-_B_CANDIDATE = re.compile("job|vacancy|listing")
-_B_CARD_LINK = re.compile("title|job")
-_B_TITLE_LINK = re.compile("title|job-title")
-_B_COMPANY = re.compile("company|employer")
-_B_COMPANY_P = re.compile("company")
-_B_LOCATION = re.compile("location|city")
-_B_SALARY = re.compile("salary")
-_B_POSTED = re.compile("date|posted|time")
-B_CANDIDATE_LIMIT = 50
-
-NO_SALARY = "Not specified"
-NO_COMPANY = "Not specified"
-DEFAULT_LOCATION = "Ireland"
-B_ORIGIN = "https://www.vacancyhub.example"
-MISSING_TITLE = "missing title"
-MISSING_COMPANY = "missing company"
-
-
-def _first(*candidates):
-    for c in candidates:
-        if c is not None:
-            return c
-    return None
-
-
-def board_a_cards(root: Element) -> list:
-    cards = root.find_all("div", _A_CARD)
-    return cards if cards else root.find_all("li", _A_CARD_FALLBACK)
-
-
-def board_b_cards(root: Element) -> list:
-    candidates = root.find_all("div", _B_CANDIDATE, limit=B_CANDIDATE_LIMIT)
-    return [
-        c
-        for c in candidates
-        if c.find("h2") is not None or c.find("h3") is not None or c.find("a", _B_CARD_LINK) is not None
-    ]
-
-
-def board_a_card(card: Element, card_no: int) -> dict:
-    title_el = _first(card.find("h3", _A_TITLE), card.find("h3"), card.find("span", _A_TITLE_SPAN))
-    company_el = _first(card.find("h4", _A_COMPANY), card.find("h4"), card.find("a", _A_COMPANY_LINK))
-    location_el = card.find("span", _A_LOCATION)
-    posted_el = _first(card.find("time"), card.find("span", _A_POSTED))
-    link_el = card.find("a", href=True)
-    title = title_el.text() if title_el is not None else None
-    company = company_el.text() if company_el is not None else None
-    reason = MISSING_TITLE if not title else (MISSING_COMPANY if not company else None)
-    posted = None
-    if posted_el is not None:
-        posted = posted_el.attrs["datetime"] if "datetime" in posted_el.attrs else posted_el.text()
-    return {
-        "card_no": card_no,
-        "title": title,
-        "company": company,
-        "location": location_el.text() if location_el is not None else DEFAULT_LOCATION,
-        "salary": NO_SALARY,
-        "posted": posted,
-        "url": link_el.attrs["href"] if link_el is not None else None,
-        "reason": reason,
-    }
-
-
-def board_b_card(card: Element, card_no: int) -> dict:
-    title_el = _first(card.find("h2"), card.find("h3"), card.find("a", _B_TITLE_LINK))
-    company_el = _first(card.find("span", _B_COMPANY), card.find("p", _B_COMPANY_P))
-    location_el = card.find("span", _B_LOCATION)
-    salary_el = card.find("span", _B_SALARY)
-    posted_el = card.find("span", _B_POSTED)
-    link_el = card.find("a", href=True)
-    title = title_el.text() if title_el is not None else None
-    url = None
-    if link_el is not None:
-        href = link_el.attrs["href"]
-        url = B_ORIGIN + href if href.startswith("/") else href
-    return {
-        "card_no": card_no,
-        "title": title,
-        "company": company_el.text() if company_el is not None else NO_COMPANY,
-        "location": location_el.text() if location_el is not None else DEFAULT_LOCATION,
-        "salary": salary_el.text() if salary_el is not None else NO_SALARY,
-        "posted": posted_el.text() if posted_el is not None else None,
-        "url": url,
-        "reason": None if title else MISSING_TITLE,
-    }
-
-
-PROFILES = {
-    "NetCards": (board_a_cards, board_a_card),
-    "VacancyHub.example": (board_b_cards, board_b_card),
+class Place(NamedTuple):
+    """Where a value may stand: an element with a class containing one of ``names`` (none: any class)."""
+
+    tag: str
+    names: tuple[str, ...] = ()
+
+    def pattern(self) -> re.Pattern | None:
+        return re.compile("|".join(map(re.escape, self.names))) if self.names else None
+
+
+class Board(NamedTuple):
+    """How a board lays out its cards. Places are tried in order; the first element found counts."""
+
+    cards: tuple[Place, ...]
+    fields: dict[str, tuple[Place, ...]]
+    defaults: dict[str, str]
+    required: tuple[str, ...]
+    candidates: int | None = None
+    holds: tuple[Place, ...] = ()
+    origin: str = ""
+    #: Fields for which an attribute of the element, if it has it, goes before its text.
+    attributes: dict[str, str] = {}
+
+
+NOT_GIVEN = {"location": "Ireland", "salary": "Not specified"}
+BOARDS = {
+    "NetCards": Board(
+        cards=(Place("div", ("base-card",)), Place("li", ("result-card", "jobs-search"))),
+        fields={
+            "title": (Place("h3", ("base-search-card__title",)), Place("h3"), Place("span", ("title",))),
+            "company": (Place("h4", ("base-search-card__subtitle",)), Place("h4"), Place("a", ("hidden-nested-link",))),
+            "location": (Place("span", ("location",)),),
+            "posted": (Place("time"), Place("span", ("listed-time", "date"))),
+        },
+        defaults=NOT_GIVEN,
+        required=("title", "company"),
+        attributes={"posted": "datetime"},
+    ),
+    "VacancyHub.example": Board(
+        cards=(Place("div", ("job", "vacancy", "listing")),),
+        fields={
+            "title": (Place("h2"), Place("h3"), Place("a", ("title",))),
+            "company": (Place("span", ("company", "employer")), Place("p", ("company",))),
+            "location": (Place("span", ("location", "city")),),
+            "salary": (Place("span", ("salary",)),),
+            "posted": (Place("span", ("date", "posted", "time")),),
+        },
+        defaults=NOT_GIVEN | {"company": "Not specified"},
+        required=("title",),
+        candidates=50,
+        holds=(Place("h2"), Place("h3"), Place("a", ("title", "job"))),
+        origin="https://www.vacancyhub.example",
+    ),
 }
+UNREADABLE = "unreadable page"
+
+
+def _first_at(element: Element, places: tuple[Place, ...]) -> Element | None:
+    return next((found for place in places if (found := element.find(place.tag, place.pattern()))), None)
+
+
+def find_cards(root: Element, board: Board) -> list[Element]:
+    """The page's card elements, from the first place that has any."""
+    for place in board.cards:
+        if found := root.find_all(place.tag, place.pattern(), limit=board.candidates):
+            return [card for card in found if not board.holds or _first_at(card, board.holds)]
+    return []
+
+
+def read_card(card: Element, board: Board, card_no: int) -> dict:
+    """The fields of one card, with the ``reason`` to reject it or None."""
+    out: dict = {"card_no": card_no} | dict.fromkeys(("title", "company", "location", "salary", "posted", "url"))
+    out |= board.defaults
+    for field, places in board.fields.items():
+        if found := _first_at(card, places):
+            out[field] = found.attrs.get(board.attributes.get(field, ""), found.text())
+    if link := card.find("a", href=True):
+        href = link.attrs["href"]
+        out["url"] = board.origin + href if href.startswith("/") else href
+    missing = [field for field in board.required if not out[field]]
+    return out | {"reason": f"missing {missing[0]}" if missing else None}
 
 
 def extract_page(source: str, html: str | None):
     """``(parsed, n_cards, cards)`` for one page.
 
-    ``n_cards`` counts the card elements the board profile finds, before
-    any is rejected; each card dict carries ``reason`` (None when accepted).
-    A null page, an unknown board or a page that fails to parse gives
-    ``(False, 0, [])``.
+    ``n_cards`` counts the card elements of the board's layout, before any
+    is rejected; each card dict carries ``reason`` (None when accepted).
+    A null page or an unknown board gives ``(False, 0, [])``.  A page that
+    can't be read gives one rejected card numbered 0 that names the error,
+    so that it shows up in the quarantine.
     """
-    profile = PROFILES.get(source)
-    if html is None or profile is None:
+    board = BOARDS.get(source)
+    if html is None or board is None:
         return False, 0, []
     try:
-        root = parse_html(html)
-        select, read = profile
-        found = select(root)
-        return True, len(found), [read(card, i + 1) for i, card in enumerate(found)]
-    except Exception:
-        return False, 0, []
+        found = find_cards(parse_html(html), board)
+        return True, len(found), [read_card(card, board, i + 1) for i, card in enumerate(found)]
+    except (ValueError, AssertionError, RecursionError) as error:
+        return True, 1, [{"card_no": 0, "reason": f"{UNREADABLE}: {type(error).__name__}"}]
 
 
 # Pages converted to Python objects at a time: bounds worker memory however

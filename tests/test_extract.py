@@ -176,3 +176,16 @@ def test_foreign_pages_give_no_cards(spark):
         )
         parsed = extract.parse_pages(pages)
         assert parsed.filter(F.col("n_cards") > 0).count() == 0
+
+
+def test_bare_less_than_keeps_its_spaces():
+    _, _, found = cards.extract_page("NetCards", page(card_a(title="Analyst < 2 years")))
+    assert found[0]["title"] == "Analyst < 2 years"
+
+
+def test_unreadable_page_is_rejected_with_a_reason(monkeypatch):
+    def fail(html):
+        raise ValueError("made up for the test")
+
+    monkeypatch.setattr(cards, "parse_html", fail)
+    assert cards.extract_page("NetCards", "<p>") == (True, 1, [{"card_no": 0, "reason": "unreadable page: ValueError"}])
