@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope import functions as HF
+from hirescope.functions.calendar import wall_micros
 from hirescope.operators import cleaning as C
 from hirescope.sources import extract
 
@@ -31,7 +32,7 @@ def run_health(crawl_runs: DataFrame, raw: DataFrame, pages: DataFrame, jobs: Da
     raw_counts = C.distinct_raw(raw).groupBy("run_id").agg(F.count(F.lit(1)).alias("raw_rows"))
     jobs = C.clean_listings(raw) if jobs is None else jobs
     kept_counts = jobs.groupBy("run_id").agg(F.count(F.lit(1)).alias("kept_rows"))
-    delay = F.floor(F.expr("timestampdiff(MICROSECOND, started_at, landed_at)") / F.lit(60_000_000)).cast("long")
+    delay = F.floor((wall_micros("landed_at") - wall_micros("started_at")) / F.lit(60_000_000)).cast("long")
     runs = crawl_runs.select(
         "run_id",
         "collector",

@@ -44,7 +44,7 @@ def history_path(spark: SparkSession, folder: str) -> str:
         # Sorting each task's rows by run keeps row-group statistics tight, so
         # run filters skip row groups; it adds no shuffle.
         cleaned.sortWithinPartitions("run_id", "seq").write.mode("overwrite").parquet(staged)
-        S.publish(spark, staged, target)
+        return S.publish(spark, staged, target)
     return target
 
 
@@ -220,48 +220,48 @@ def hiring_rank(spark: SparkSession, folder: str) -> DataFrame:
 # Dashboard ----------------------------------------------------------------
 
 
-def facet_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return E.facet_filter(jobs(spark, folder)).select(*HISTORY_COLUMNS)
+def facet_filter(spark: SparkSession, folder: str, **facets: str) -> DataFrame:
+    return E.facet_filter(jobs(spark, folder), **facets).select(*HISTORY_COLUMNS)
 
 
 def facet_options(spark: SparkSession, folder: str) -> DataFrame:
     return E.facet_options(jobs(spark, folder))
 
 
-def filter_status(spark: SparkSession, folder: str) -> DataFrame:
-    return E.filter_status(jobs(spark, folder))
+def filter_status(spark: SparkSession, folder: str, **facets: str) -> DataFrame:
+    return E.filter_status(jobs(spark, folder), **facets)
 
 
-def kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return E.kpis(E.facet_filter(jobs(spark, folder)))
+def kpis(spark: SparkSession, folder: str, **facets: str) -> DataFrame:
+    return E.kpis(E.facet_filter(jobs(spark, folder), **facets))
 
 
 def facet_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return E.facet_kpis(jobs(spark, folder))
 
 
-def job_type_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return E.job_type_counts(E.facet_filter(jobs(spark, folder)))
+def job_type_counts(spark: SparkSession, folder: str, **facets: str) -> DataFrame:
+    return E.job_type_counts(E.facet_filter(jobs(spark, folder), **facets))
 
 
-def seniority_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return E.seniority_counts(E.facet_filter(jobs(spark, folder)))
+def seniority_counts(spark: SparkSession, folder: str, **facets: str) -> DataFrame:
+    return E.seniority_counts(E.facet_filter(jobs(spark, folder), **facets))
 
 
-def company_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return E.company_counts(E.facet_filter(jobs(spark, folder)))
+def company_counts(spark: SparkSession, folder: str, **facets: str) -> DataFrame:
+    return E.company_counts(E.facet_filter(jobs(spark, folder), **facets))
 
 
-def skill_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return E.skill_counts(E.facet_filter(jobs(spark, folder)))
+def skill_counts(spark: SparkSession, folder: str, **facets: str) -> DataFrame:
+    return E.skill_counts(E.facet_filter(jobs(spark, folder), **facets))
 
 
-def city_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return E.city_counts(E.facet_filter(jobs(spark, folder)))
+def city_counts(spark: SparkSession, folder: str, **facets: str) -> DataFrame:
+    return E.city_counts(E.facet_filter(jobs(spark, folder), **facets))
 
 
-def source_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return E.source_counts(E.facet_filter(jobs(spark, folder)))
+def source_counts(spark: SparkSession, folder: str, **facets: str) -> DataFrame:
+    return E.source_counts(E.facet_filter(jobs(spark, folder), **facets))
 
 
 # Trends, adverts and data quality -------------------------------------------

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hirescope import rules
 from hirescope.schema import PARSED_PAGE, RAW_COLUMNS
+from hirescope.functions.calendar import wall_micros
 from hirescope.sources import cards as card_parser
 
 PAGE_KEY = ["run_id", "source", "search_term", "page_no"]
@@ -93,7 +94,7 @@ def number_cards(kept: DataFrame) -> DataFrame:
     pages = kept.select(
         *PAGE_KEY,
         "fetched_at",
-        F.date_trunc("second", "fetched_at").alias("_blk"),
+        F.floor(wall_micros("fetched_at") / 1_000_000).alias("_blk"),
         F.filter("cards", lambda c: c["reason"].isNull()).alias("cards"),
     ).withColumn("_n", F.size("cards"))
     earlier = (Window.unboundedPreceding, -1)

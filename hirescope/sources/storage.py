@@ -69,6 +69,30 @@ def write_history(jobs: DataFrame, path: str) -> None:
     )
 
 
+def replace_runs(rows: DataFrame, runs: DataFrame, path: str) -> None:
+    """Make ``rows`` all that the table at ``path``, partitioned by ``run_id``, holds for ``runs``.
+
+    Runs without rows are emptied; other runs stay as they are.
+    """
+    spark = rows.sparkSession
+    rows.hint("rebalance", "run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "run_id"
+    ).parquet(path)
+    gone = runs.select("run_id").distinct().join(rows.select("run_id").distinct(), "run_id", "left_anti")
+    empty = spark.createDataFrame([], rows.schema).drop("run_id")
+    for row in gone.where("run_id is not null").toLocalIterator():
+        partition = f"{path.rstrip('/')}/run_id={row.run_id}"
+        if history_exists(spark, partition):
+            empty.write.mode("overwrite").parquet(partition)
+
+
+def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ``rows`` of ``runs``. Their lowest and highest id become a filter that skips other partitions."""
+    low, high = runs.agg(F.min("run_id"), F.max("run_id")).first()
+    within = rows.where(F.col("run_id").between(low, high)) if low is not None else rows.limit(0)
+    return within.join(runs.select("run_id").distinct(), "run_id", "left_semi").select(*rows.columns)
+
+
 def scan_listings(spark: SparkSession, path: str) -> DataFrame:
     """The whole history under its declared schema (``run_id`` prunes partitions)."""
     return spark.read.schema(HISTORY).parquet(path).select(*HISTORY_COLUMNS)
@@ -84,9 +108,13 @@ def history_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+#: Written into a published folder last, so a half-moved one is never taken for finished.
+PUBLISHED = "_PUBLISHED"
+
+
 def is_published(spark: SparkSession, path: str) -> bool:
     """True when :func:`publish` has moved a finished folder to ``path``."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = _fs(spark, f"{path}/{PUBLISHED}")
     return fs.exists(hpath)
 
 
@@ -102,30 +130,40 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> str:
-    """Move a committed folder to ``target`` in one rename; if ``target`` already exists, keep it."""
+    """Move a committed folder to ``target`` and mark it as finished; return where its content is.
+
+    If another session has published ``target`` first, that one is kept. If ``target`` is there but not
+    finished, the content stays in ``staged``.
+    """
     fs, src = _fs(spark, staged)
     _, dst = _fs(spark, target)
     fs.mkdirs(dst.getParent())
-    if not fs.exists(dst):
-        fs.rename(src, dst)
+    if is_published(spark, target):
+        return target
+    if fs.exists(dst):
+        return staged
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not move {staged} to {target}")
+    fs.create(_fs(spark, f"{target}/{PUBLISHED}")[1]).close()
     return target
 
 
 def snapshot_name(started_at) -> F.Column:
     """``jobs_YYYYMMDD_HHMM`` of a run's start time."""
-    return F.concat(F.lit(SNAPSHOT_PREFIX), F.date_format(started_at, "yyyyMMdd_HHmm"))
+    digits = F.regexp_replace(started_at.cast("string"), r"^(\d+)-(\d+)-(\d+) (\d+):(\d+).*$", "$1$2$3_$4$5")
+    return F.concat(F.lit(SNAPSHOT_PREFIX), digits)
 
 
 def write_snapshots(jobs: DataFrame, crawl_runs: DataFrame, folder: str) -> None:
     """One CSV snapshot per run start minute (runs of the same minute share one).
 
-    Runs without a ``crawl_runs`` row get no snapshot.
+    ``jobs`` holds all rows of these snapshots, which replace those in ``folder``; other snapshots
+    stay. Runs without a ``crawl_runs`` row get no snapshot.
     """
     names = crawl_runs.select("run_id", snapshot_name(F.col("started_at")).alias(SNAPSHOT_COLUMN))
     named = jobs.select(*HISTORY_COLUMNS).join(names, "run_id").select(*HISTORY_COLUMNS, SNAPSHOT_COLUMN)
-    named.hint("rebalance", SNAPSHOT_COLUMN).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy(
-        SNAPSHOT_COLUMN
-    ).csv(folder)
+    writer = named.hint("rebalance", SNAPSHOT_COLUMN).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT_COLUMN).csv(folder)
 
 
 def _list_dirs(spark: SparkSession, folder: str) -> list[str]:

@@ -103,3 +103,64 @@ def test_page_ingest_twice_keeps_one_copy(spark):
     assert second == first
     assert S.scan_listings(spark, paths[0]).count() == 2
     assert [r.rows for r in S.snapshot_counts(spark, paths[1]).collect()] == [2]
+
+
+def test_page_ingests_keep_earlier_runs(spark):
+    from test_extract import card_a, page
+
+    from hirescope.schema import LISTING_PAGES
+
+    def pages(run, title):
+        cards = page(card_a(title=title, href="/a"), card_a(title=" "))
+        return spark.createDataFrame([(run, "NetCards", "t", 1, T, cards)], LISTING_PAGES)
+
+    minutes = {1: T, 2: T + dt.timedelta(days=7), 3: T + dt.timedelta(seconds=9)}  # runs 1 and 3 share a minute
+    runs = spark.createDataFrame([(k, "c", "html", t, t, t, ["t"]) for k, t in minutes.items()], CRAWL_RUNS)
+    base = S.fresh_folder(spark, "test-page-ingest")
+    paths = [f"{base}/history", f"{base}/snapshots", f"{base}/quarantine"]
+    for run in minutes:
+        ingest.ingest_page_runs(spark, pages(run, "analyst"), runs, *paths, f"{base}/stage-{run}")
+    counts = {r.snapshot: r.rows for r in S.snapshot_counts(spark, paths[1]).collect()}
+    assert counts == {"jobs_20240304_0930": 2, "jobs_20240311_0930": 1}
+    assert sorted(r.run_id for r in spark.read.parquet(paths[2]).collect()) == [1, 2, 3]
+    assert ingest.ingest_page_runs(spark, pages(2, " "), runs, *paths, f"{base}/stage-4").count() == 0
+    assert sorted(r.run_id for r in S.scan_listings(spark, paths[0]).collect()) == [1, 3]
+
+
+def test_run_without_titles_is_emptied(spark):
+    path = S.fresh_folder(spark, "test-history")
+    ingest.ingest_listing_runs(spark, _raw(spark, ODD_ROWS), path)
+    blank = [ODD_ROWS[2][:2] + (" ",) + ODD_ROWS[2][3:]]
+    assert ingest.ingest_listing_runs(spark, _raw(spark, blank), path).count() == 0
+    assert {r.run_id for r in S.scan_listings(spark, path).collect()} == {1}
+
+
+def test_reading_some_runs_skips_other_partitions(spark):
+    path = S.fresh_folder(spark, "test-history")
+    ingest.ingest_listing_runs(spark, _raw(spark, ODD_ROWS), path)
+    some = S.of_runs(S.scan_listings(spark, path), spark.createDataFrame([(2,)], "run_id long"))
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "run_id" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert [r.run_id for r in some.collect()] == [2]
+
+
+def test_half_published_folder_is_not_used(spark):
+    base = S.fresh_folder(spark, "test-publish")
+    spark.range(3).write.parquet(f"{base}/staged")
+    spark.range(1).write.parquet(f"{base}/target")  # no completion marker
+    assert S.publish(spark, f"{base}/staged", f"{base}/target") == f"{base}/staged"
+    assert S.publish(spark, f"{base}/staged", f"{base}/other") == f"{base}/other"
+    assert S.is_published(spark, f"{base}/other") and spark.read.parquet(f"{base}/other").count() == 3
+
+
+def test_wall_clock_times_ignore_clock_changes(spark):
+    from hirescope.functions.calendar import wall_micros
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Dublin")  # 01:00 to 02:00 is skipped on this day
+    try:
+        times = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-31 00:30:00' a, TIMESTAMP_NTZ'2024-03-31 01:30:00.25' b")
+        row = times.select((wall_micros("b") - wall_micros("a")).alias("apart"), S.snapshot_name(F.col("b")).alias("name")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row.apart, row.name) == (3_600_250_000, "jobs_20240331_0130")
