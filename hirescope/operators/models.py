@@ -8,9 +8,8 @@ where reviewers systematically disagree, e.g. machine-learning engineers
 judged as data scientists).
 
 Predictions stay with the keyword rule unless the model gives its own
-label a clear probability lead; the lead required is tuned on a share of
-the training reviews, which keeps small review sets from overriding the
-rules on weak evidence while large ones can trust the model.
+label a clear probability lead, the same at every size, which keeps the
+rules from being overridden on weak evidence.
 
 A holdout of about a third of the reviewed listings is chosen by a hash
 of ``(run_id, seq)``, i.e. without looking at labels; the model never sees
@@ -28,26 +27,28 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# One listing in HOLDOUT_BUCKETS goes to the holdout.
+# One reviewed listing in HOLDOUT_BUCKETS goes to the holdout.
 HOLDOUT_BUCKETS = 3
 HASH_FEATURES = 1 << 12
-# Probability lead the model needs over the keyword rule's label to override
-# it: tuned per model among MARGINS on a share of the training reviews, with
-# OVERRIDE_MARGIN as the fallback when that share is too small to tell.
+# Probability lead the model needs over the keyword rule's label to override it.
 OVERRIDE_MARGIN = 0.5
-MARGINS = (0.0, 0.25, 0.5)
-TUNE_BUCKETS = 3
 
 
-def holdout_flag() -> F.Column:
-    """True for listings kept out of training, decided by a hash of the listing key."""
-    return F.pmod(F.xxhash64("run_id", "seq"), F.lit(HOLDOUT_BUCKETS)) == 0
+def holdout_flag(keys: DataFrame) -> F.Column:
+    """True for the listings of ``keys`` kept out of training: the share with the lowest hashes.
+
+    The limit is a quantile of the hashes of all distinct ``keys`` (run_id, seq), so the holdout has its
+    share also among few reviews.
+    """
+    draw = F.xxhash64("run_id", "seq")
+    share = keys.select("run_id", "seq").distinct().agg(F.percentile(draw, F.lit(1 / HOLDOUT_BUCKETS))).first()[0]
+    return draw <= F.lit(share if share is not None else 0.0)
 
 
 def reviewed(jobs: DataFrame, reviews: DataFrame, label_col: str) -> DataFrame:
     """Reviews (each counted) joined to their cleaned listing; null labels and removed rows dropped."""
     r = reviews.filter(F.col(label_col).isNotNull()).select("run_id", "seq", F.col(label_col).alias("label"))
-    return r.join(jobs, ["run_id", "seq"]).withColumn("holdout", holdout_flag())
+    return r.join(jobs, ["run_id", "seq"]).withColumn("holdout", holdout_flag(r))
 
 
 def _pipeline(rule_col: str, reg: float) -> Pipeline:
@@ -99,29 +100,11 @@ def _choice(model: LabelModel, margin: float) -> F.Column:
     return F.when(F.array_max(probs) - rule_p >= F.lit(margin), best).otherwise(F.col(model.rule_col))
 
 
-def tune_margin(data: DataFrame, rule_col: str, reg: float, margins=MARGINS) -> float:
-    """Pick the override margin on a tuning share of the training reviews (never the holdout).
-
-    A model fitted on the rest is scored at every candidate margin; the
-    most accurate margin wins, ties going to the larger (more cautious) one.
-    """
-    tune = F.pmod(F.xxhash64("run_id", "seq", F.lit("tune")), F.lit(TUNE_BUCKETS)) == 0
-    fit_part, tune_part = data.filter(~tune), data.filter(tune)
-    if fit_part.select("label").distinct().count() < 2 or tune_part.isEmpty():
-        return OVERRIDE_MARGIN
-    model = _fit(fit_part, rule_col, reg)
-    scored = model.pipeline.transform(tune_part)
-    hits = scored.agg(*[F.count_if(_choice(model, m) == F.col("label")).alias(f"m{i}") for i, m in enumerate(margins)])
-    row = hits.first()
-    return max(margins, key=lambda m: (row[f"m{margins.index(m)}"], m))
-
-
 def train(jobs: DataFrame, reviews: DataFrame, label_col: str, rule_col: str, reg: float = 0.01) -> LabelModel:
-    """Fit the title model on the non-holdout reviews, with a margin tuned on part of them."""
+    """Fit the title model on the non-holdout reviews."""
     data = reviewed(jobs, reviews, label_col).filter(~F.col("holdout")).cache()
-    margin = tune_margin(data, rule_col, reg)
     model = _fit(data, rule_col, reg)
-    model.margin = margin
+    model.margin = OVERRIDE_MARGIN
     data.unpersist()
     return model
 
@@ -130,7 +113,7 @@ def predict(model: LabelModel, jobs: DataFrame, out_col: str, margin: float | No
     """``run_id, seq, <out_col>`` for every row.
 
     The model's label replaces the keyword rule's only when the model gives
-    it at least ``margin`` (default: the model's tuned margin) more
+    it at least ``margin`` (default: the model's margin) more
     probability than the rule's label, so the rules stand wherever the
     reviews taught the model nothing confident.
     """

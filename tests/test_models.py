@@ -24,11 +24,11 @@ def test_models_beat_or_match_rules(spark, sf001):
     jobs.unpersist()
 
 
-def test_holdout_is_a_third_and_label_blind(spark, sf001):
-    reviews = tables.listing_reviews(spark, sf001)
-    keyed = reviews.select("run_id", "seq").distinct().withColumn("h", M.holdout_flag())
-    share = keyed.filter("h").count() / keyed.count()
-    assert share >= 0.2
+def test_holdout_is_a_third_and_label_blind(spark, sf001, sf0001):
+    for folder in (sf001, sf0001):
+        keyed = tables.listing_reviews(spark, folder).select("run_id", "seq").distinct()
+        keyed = keyed.withColumn("h", M.holdout_flag(keyed))
+        assert 0.2 <= keyed.filter("h").count() / keyed.count() <= 0.45
 
 
 def test_predictions_are_deterministic(spark, sf0001):
