@@ -1,5 +1,7 @@
 """Skill tagging of advert text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ SKILL_SEPARATOR = ", "
 
 def skill_pattern(vocabulary=rules.SKILLS) -> str:
     """One alternation matching any vocabulary entry as a whole word."""
-    alternatives = "|".join(sorted(vocabulary, key=len, reverse=True))
+    alternatives = "|".join(re.escape(skill) for skill in sorted(vocabulary, key=len, reverse=True))
     return "(?<!" + _WORD + ")(?:" + alternatives + ")(?!" + _WORD + ")"
 
 

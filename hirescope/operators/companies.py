@@ -19,17 +19,20 @@ from hirescope.functions.text import as_column
 # removed repeatedly from the end of the name.
 LEGAL_SUFFIXES = [
     "ltd", "limited", "plc", "dac", "uc", "clg", "teoranta", "teo", "inc", "llc", "gmbh",
-    "co", "company", "ireland", "irl", "ie", "eu", "europe",
+    "co", "ireland", "irl", "ie",
 ]
 
 
 def employer_key(company) -> Column:
-    """Lower-cased name without punctuation, ``&``/``and`` joiners at the end, or legal suffixes."""
+    """Lower-cased name without punctuation, ``&``/``and`` joiners at the end, or legal suffixes.
+
+    A country after ``of`` is part of the name: Bank of Ireland.
+    """
     c = F.lower(as_column(company))
     c = F.regexp_replace(c, r"[^\p{L}\p{N}&]+", " ")
     words = "|".join(LEGAL_SUFFIXES)
     # Strip trailing suffix words (and a dangling "&" / "and") until none is left.
-    c = F.regexp_replace(c, r"(?:\s+(?:&|and|" + words + r"))+\s*$", "")
+    c = F.regexp_replace(c, r"(?:(?<!\bof)\s+(?:&|and|" + words + r"))+\s*$", "")
     c = F.regexp_replace(F.trim(c), r"\s+", " ")
     return F.when(c == F.lit(""), F.lower(F.trim(as_column(company)))).otherwise(c)
 

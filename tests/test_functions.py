@@ -180,3 +180,19 @@ def test_search_literal_and_nulls(spark):
     assert E.search_listings(df, "c++ (dev)", regex=False).count() == 3
     assert E.search_listings(df, "^java$").count() == 1
     assert E.search_listings(df, "").count() == 4
+
+
+def test_employers_named_after_places_stay_apart(spark):
+    from hirescope.operators.companies import employer_key
+
+    names = ["Bank Of Ireland", "Bank Of Europe", "Acme Ireland Ltd", "Acme"]
+    rows = spark.createDataFrame([(n,) for n in names], "company string").select("company", employer_key("company").alias("k"))
+    keys = dict(map(tuple, rows.collect()))
+    assert keys["Bank Of Ireland"] != keys["Bank Of Europe"] and keys["Acme Ireland Ltd"] == keys["Acme"]
+
+
+def test_skills_with_symbols_are_found(spark):
+    from hirescope.functions import extract_skills
+
+    row = spark.createDataFrame([("C++ and R",)], "summary string").select(extract_skills("summary", ["c++", "r"]).alias("s")).first()
+    assert row.s == ["c++", "r"]
