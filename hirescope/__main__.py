@@ -20,6 +20,9 @@ from pyspark.sql import SparkSession
 from hirescope.plans import ingest, reports
 
 
+FACETS = ("job_type", "source", "seniority")
+
+
 def available() -> dict:
     jobs = {}
     for name, fn in inspect.getmembers(reports, inspect.isfunction):
@@ -39,6 +42,8 @@ def main(argv=None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
+    for facet in FACETS:
+        parser.add_argument(f"--{facet.replace('_', '-')}", help=f"only listings with this {facet.replace('_', ' ')}")
     parser.add_argument("--list", action="store_true", help="list the available jobs")
     args = parser.parse_args(argv)
     jobs = available()
@@ -47,8 +52,11 @@ def main(argv=None) -> int:
         return 0
     if args.report not in jobs or not args.tables_dir:
         parser.error(f"unknown job or missing tables folder; choose from: {', '.join(sorted(jobs))}")
+    chosen = {facet: value for facet in FACETS if (value := getattr(args, facet))}
+    if chosen and "facets" not in inspect.signature(jobs[args.report]).parameters:
+        parser.error(f"{args.report} takes no filters")
     spark = SparkSession.builder.appName(f"hirescope-{args.report}").getOrCreate()
-    result = jobs[args.report](spark, args.tables_dir)
+    result = jobs[args.report](spark, args.tables_dir, **chosen)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
