@@ -67,8 +67,8 @@ def covering_masks(radius: int, bits: int = BITS) -> list[int]:
 def link_fingerprints(distinct: DataFrame, max_bits: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Pairs ``a``, ``b`` that connect all of the distinct ``fingerprint`` values within ``max_bits`` bits.
 
-    Every given pair is within the radius, and every pair within the radius is connected through the
-    given ones.
+    The given pairs have the same connected groups as all pairs within the radius; a pair may join a
+    fingerprint to its group's first member rather than to a direct neighbour.
     """
     masks = np.array(covering_masks(max_bits), dtype=np.uint64).view(np.int64).tolist()
     keys = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks))
