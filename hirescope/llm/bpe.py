@@ -23,7 +23,7 @@ from hirescope.llm.vocab import byte_level
 #: Chunks hold 2 to this power bytes on average.
 CHUNK_BITS = 10
 #: Characters of chunks that a worker remembers in each of its two generations.
-CHARACTERS_REMEMBERED = 16_000_000
+CHARACTERS_REMEMBERED = 4_000_000
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: A single space between letters or digits always starts a token, whatever surrounds it.
 TOKEN_START = regex.compile(r"(?<=[\p{L}\p{N}]) (?=[\p{L}\p{N}])")
