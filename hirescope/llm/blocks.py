@@ -30,10 +30,11 @@ class Comparison(NamedTuple):
         if self.at_home:
             rows = np.flatnonzero(self.labels != np.arange(len(self.labels)))
             return rows, self.labels[rows]
+        linking = np.flatnonzero(self.linked.any(axis=1))
         order = np.argsort(self.labels, kind="stable")
         firsts = np.flatnonzero(np.diff(self.labels[order], prepend=-1))
-        rows, groups = np.nonzero(np.logical_or.reduceat(self.linked[:, order], firsts, axis=1))
-        return rows, self.labels[order][firsts][groups]
+        rows, groups = np.nonzero(np.logical_or.reduceat(self.linked[linking][:, order], firsts, axis=1))
+        return linking[rows], self.labels[order][firsts][groups]
 
 
 def components(linked: np.ndarray) -> np.ndarray:
@@ -56,21 +57,25 @@ def components(linked: np.ndarray) -> np.ndarray:
 def compare_blocks(
     batches: Iterable[pa.RecordBatch],
     keys: list[str],
-    link: Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray],
+    values: Callable[[pa.RecordBatch], np.ndarray],
+    link: Callable[[np.ndarray, np.ndarray], np.ndarray],
     rows_at_once: int = 1024,
 ) -> Iterator[Comparison]:
     """Compare the rows of each block; ``batches`` are sorted by the integer ``keys`` and ``visiting``.
 
-    ``link`` takes some rows and the home rows and tells which are linked. Yields the home rows set
+    ``values`` reads what is compared, an item for each row. ``link`` takes the values of some rows and
+    of the home rows and tells which are linked. Yields the home rows set
     against themselves, then the visitors (``visiting`` = 1) in pieces. Blocks without home rows give nothing.
     """
-    group, gathered, homes, labels = None, [], None, None
+    group, gathered, homes, home_values, labels = None, [], None, None, None
 
     def settle() -> Iterator[Comparison]:
-        nonlocal homes, labels
+        nonlocal homes, home_values, labels
         table = pa.Table.from_batches(gathered).combine_chunks()
         homes = table.to_batches()[0]
-        linked = link(homes, homes)
+        home_values = values(homes)
+        starts = range(0, homes.num_rows, rows_at_once)
+        linked = np.concatenate([link(home_values[i : i + rows_at_once], home_values) for i in starts])
         labels = components(linked)
         yield Comparison(homes, homes, linked, labels, True)
 
@@ -87,6 +92,6 @@ def compare_blocks(
         if homes is not None:
             for start in range(0, piece.num_rows, rows_at_once):
                 some = piece.slice(start, rows_at_once)
-                yield Comparison(some, homes, link(some, homes), labels, False)
+                yield Comparison(some, homes, link(values(some), home_values), labels, False)
     if gathered and homes is None:
         yield from settle()

@@ -2,7 +2,8 @@
 
 Unit vectors are split into cells by their nearest pivot. A vector also visits every other cell in
 which a linked vector could be at home: by the triangle inequality such a vector lies no further than
-the link radius from the plane between the two pivots. Each cell is then joined on its own.
+the link radius from the plane between the two pivots. Each cell is then joined on its own. Of two
+cells whose vectors may be linked, only one is visited, so that every pair is compared once.
 """
 
 from __future__ import annotations
@@ -41,9 +42,20 @@ def _cells(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.n
     return home, beyond <= radius + 1e-6
 
 
+def _copies(linked: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each row of a link matrix, the sum of ``n`` over what it is linked to."""
+    total = np.zeros(len(linked))
+    linking = np.flatnonzero(linked.any(axis=1))
+    for start in range(0, len(linking), 1024):
+        some = linking[start : start + 1024]
+        total[some] = linked[some] @ n
+    return total
+
+
 def link_vectors(distinct: DataFrame, min_cosine: float, cell_rows: int = CELL_ROWS) -> DataFrame:
     """For distinct vectors (``node``, ``n`` copies, ``embedding``): ``node``, ``links``, ``other``.
 
+    ``node`` names a vector and is of any sortable type.
     Summed by ``node``, ``links`` counts the copies of all other vectors with a cosine of at least
     ``min_cosine``. The pairs ``node``, ``other`` (null where there is none) connect all linked vectors.
     All embeddings have one length and are finite and not zero.
@@ -66,53 +78,54 @@ def link_vectors(distinct: DataFrame, min_cosine: float, cell_rows: int = CELL_R
     blocks = np.array([-(-sizes.get(c, 0) // (2 * cell_rows)) for c in range(len(pivots))])
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each block that a vector is at home in or visits."""
-        firsts = np.cumsum(blocks) - blocks
+        """A row for each block that a vector is at home in or visits: half of those around its own."""
+        firsts, every, n_blocks = np.cumsum(blocks) - blocks, np.arange(blocks.sum()), blocks.sum()
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 some = batch.slice(start, 1024)
                 home, near = _cells(_matrix(some.column("embedding")), pivots, radius)
                 own = firsts[home] + some.column("draw").to_numpy() % blocks[home]
                 near[np.arange(len(home)), home] = True
-                rows, block = np.nonzero(np.repeat(near, blocks, axis=1))
+                ahead = 2 * ((own[:, None] - every) % n_blocks)
+                its_turn = (ahead < n_blocks) | (ahead == n_blocks) & (own[:, None] > every)
+                rows, block = np.nonzero(np.repeat(near, blocks, axis=1) & its_turn)
                 out = some.select(["node", "n", "embedding"]).take(pa.array(rows))
                 visiting = (block != own[rows]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(block), pa.array(visiting), *out.columns], ["block", "visiting", *out.schema.names]
                 )
 
-    def close(some: pa.RecordBatch, homes: pa.RecordBatch) -> np.ndarray:
-        x, y = _matrix(some.column("embedding")), _matrix(homes.column("embedding"))
+    def close(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         cosines = x.astype(np.float32) @ y.astype(np.float32).T
-        linked = cosines >= min_cosine
-        a, b = np.nonzero(np.abs(cosines - min_cosine) < DOUBT)
+        linked = cosines >= min_cosine - DOUBT
+        linking = np.flatnonzero(linked.any(axis=1))
+        a, b = np.nonzero(linked[linking] & (cosines[linking] < min_cosine + DOUBT))
         for start in range(0, len(a), 65536):
-            i, j = a[start : start + 65536], b[start : start + 65536]
+            i, j = linking[a[start : start + 65536]], b[start : start + 65536]
             linked[i, j] = (x[i] * y[j]).sum(axis=1) >= min_cosine
         return linked
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in compare_blocks(batches, ["block"], close):
-            linked = found.linked
+        for found in compare_blocks(batches, ["block"], lambda some: _matrix(some.column("embedding")), close):
             if found.at_home:
-                np.fill_diagonal(linked, False)
-            links = linked @ found.homes.column("n").to_numpy().astype(np.float64)
+                np.fill_diagonal(found.linked, False)
+            sides = [(found.rows, _copies(found.linked, found.homes.column("n").to_numpy().astype(np.float64)))]
+            if not found.at_home:
+                sides.append((found.homes, _copies(found.linked.T, found.rows.column("n").to_numpy().astype(np.float64))))
+            for side, links in sides:
+                counted = np.flatnonzero(links)
+                nodes = side.column("node").take(pa.array(counted))
+                nothing = pa.nulls(len(counted), nodes.type)
+                yield pa.RecordBatch.from_arrays([nodes, pa.array(links[counted].astype(np.int64)), nothing], names)
             rows, homes = found.edges()
-            counted = np.flatnonzero(links)
-            nodes = found.rows.column("node")
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([nodes.take(pa.array(counted)), nodes.take(pa.array(rows))]),
-                    pa.array(np.concatenate([links[counted], np.zeros(len(rows))]).astype(np.int64)),
-                    pa.concat_arrays([pa.nulls(len(counted), pa.string()), found.homes.column("node").take(pa.array(homes))]),
-                ],
-                ["node", "links", "other"],
-            )
+            nodes, others = found.rows.column("node").take(pa.array(rows)), found.homes.column("node").take(pa.array(homes))
+            yield pa.RecordBatch.from_arrays([nodes, pa.array(np.zeros(len(rows), np.int64)), others], names)
 
+    names, kind = ["node", "links", "other"], distinct.schema["node"].dataType.simpleString()
     dealt = distinct.select("node", "n", "embedding", F.pmod(F.xxhash64("node"), F.lit(1 << 30)).alias("draw"))
-    dealt = dealt.mapInArrow(deal, "block long, visiting int, node string, n long, embedding array<float>")
+    dealt = dealt.mapInArrow(deal, f"block long, visiting int, node {kind}, n long, embedding array<float>")
     ordered = dealt.repartition("block").sortWithinPartitions("block", "visiting")
-    return ordered.mapInArrow(link, "node string, links long, other string")
+    return ordered.mapInArrow(link, f"node {kind}, links long, other {kind}")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.9) -> DataFrame:
@@ -129,25 +142,26 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.9) -> Da
     usable = F.coalesce(~broken & F.exists(vector, lambda x: x != 0), F.lit(False))
     name = F.concat(F.hex(F.xxhash64(vector)), F.lit("-"), F.hex(F.xxhash64(F.lit("second"), vector)))
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"))
-    rows = rows.withColumn("node", F.when(usable, name))
-    copies = rows.where("node is not null").groupBy("node", "embedding")
-    distinct = copies.agg(F.count("*").alias("n"), F.min("vec_id").alias("first_id")).checkpoint()
+    rows = rows.withColumn("name", F.when(usable, name))
+    copies = rows.where("name is not null").groupBy("name", "embedding")
+    distinct = copies.agg(F.count("*").alias("n"), F.min("vec_id").alias("id"))
+    # Nodes sort by their smallest id, null last, so a component's smallest node tells its smallest id.
+    node = F.struct(F.col("id").isNull().alias("unknown"), "id", "name")
+    distinct = distinct.select(node.alias("node"), "n", "embedding").checkpoint()
     lengths = [r[0] for r in distinct.select(F.size("embedding")).distinct().collect()]
-    found = None
+    found = distinct.select("node", F.lit(0).cast("long").alias("links"), F.col("node").alias("other")).where("false")
     for length in lengths:
-        own = link_vectors(distinct.where(F.size("embedding") == length).drop("first_id"), min_cosine)
-        found = own if found is None else found.union(own)
-    if found is None:
-        found = distinct.select("node", F.col("n").alias("links"), F.col("node").alias("other"))
+        found = found.union(link_vectors(distinct.where(F.size("embedding") == length), min_cosine))
     found = found.checkpoint()
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("node", "other"))
-    known = distinct.drop("embedding").join(links, "node", "left").join(groups, "node", "left")
-    known = known.withColumn("component", F.coalesce("component", "node"))
-    smallest = known.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    total = F.coalesce("links", F.lit(0)) + F.col("n") - 1
-    known = known.join(smallest, "component").select("node", total.alias("n_links"), "component_id")
-    out = rows.select("vec_id", "node").join(known, "node", "left")
+    known = distinct.select("node", "n").join(links, "node", "left").join(groups, "node", "left")
+    known = known.select(
+        "node.name",
+        (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),
+        F.coalesce("component", "node")["id"].alias("component_id"),
+    )
+    out = rows.select("vec_id", "name").join(known, "name", "left")
     component = F.coalesce("component_id", "vec_id")
     return out.select(
         "vec_id",

@@ -85,12 +85,14 @@ def link_fingerprints(distinct: DataFrame, max_bits: int, block_rows: int = BLOC
     placed = placed.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), "home")))
     placed = placed.select("mask", "key", "block", (F.col("home") != F.col("block")).cast("int").alias("visiting"), f)
 
-    def close(some: pa.RecordBatch, homes: pa.RecordBatch) -> np.ndarray:
-        x, y = (b.column("fingerprint").to_numpy().view(np.uint64) for b in (some, homes))
+    def values(some: pa.RecordBatch) -> np.ndarray:
+        return some.column("fingerprint").to_numpy().view(np.uint64)
+
+    def close(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         return np.bitwise_count(x[:, None] ^ y[None, :]) <= max_bits
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in compare_blocks(batches, ["mask", "key", "block"], close):
+        for found in compare_blocks(batches, ["mask", "key", "block"], values, close):
             rows, homes = found.edges()
             if len(rows):
                 a, b = found.rows.column("fingerprint").take(pa.array(rows)), found.homes.column("fingerprint").take(pa.array(homes))
