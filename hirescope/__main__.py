@@ -6,7 +6,8 @@ REPORT is any function of :mod:`hirescope.plans.reports` or a ``*_job``
 function of :mod:`hirescope.plans.ingest` (``python -m hirescope --list``
 prints them).  The result is shown, or written as Parquet to ``--out``.
 The session comes from ``spark-submit``/the environment; jobs that write
-need ``spark.checkpoint.dir`` to name a shared folder.
+need ``spark.checkpoint.dir`` to name a shared folder.  ``--n`` sets the
+length of a top list; ``listings_sql`` runs ``--query`` over the view ``jobs``.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from hirescope.plans import ingest, reports
 
 
 FACETS = ("job_type", "source", "seniority")
+OPTIONS = ("n", "intern_only", "query")
 
 
 def available() -> dict:
@@ -44,6 +46,9 @@ def main(argv=None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     for facet in FACETS:
         parser.add_argument(f"--{facet.replace('_', '-')}", help=f"only listings with this {facet.replace('_', ' ')}")
+    parser.add_argument("--n", type=int, help="length of a top list")
+    parser.add_argument("--intern-only", action="store_true", default=None, help="count skills of internships only")
+    parser.add_argument("--query", help="SQL over the view jobs, for listings_sql")
     parser.add_argument("--list", action="store_true", help="list the available jobs")
     args = parser.parse_args(argv)
     jobs = available()
@@ -52,9 +57,11 @@ def main(argv=None) -> int:
         return 0
     if args.report not in jobs or not args.tables_dir:
         parser.error(f"unknown job or missing tables folder; choose from: {', '.join(sorted(jobs))}")
-    chosen = {facet: value for facet in FACETS if (value := getattr(args, facet))}
-    if chosen and "facets" not in inspect.signature(jobs[args.report]).parameters:
-        parser.error(f"{args.report} takes no filters")
+    chosen = {name: value for name in (*FACETS, *OPTIONS) if (value := getattr(args, name)) is not None}
+    taken = inspect.signature(jobs[args.report]).parameters
+    for name in chosen:
+        if name not in taken and not (name in FACETS and "facets" in taken):
+            parser.error(f"{args.report} doesn't take --{name.replace('_', '-')}")
     spark = SparkSession.builder.appName(f"hirescope-{args.report}").getOrCreate()
     result = jobs[args.report](spark, args.tables_dir, **chosen)
     if args.out:

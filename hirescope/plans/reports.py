@@ -61,6 +61,12 @@ def jobs(spark: SparkSession, folder: str) -> DataFrame:
     return scan
 
 
+def listings_sql(spark: SparkSession, folder: str, query: str = "SELECT * FROM jobs") -> DataFrame:
+    """The result of a SQL query over the cleaned listing history, registered as the view ``jobs``."""
+    jobs(spark, folder).createOrReplaceTempView("jobs")
+    return spark.sql(query)
+
+
 def _distinct_raw(spark: SparkSession, folder: str) -> DataFrame:
     return C.distinct_raw(tables.raw_listings(spark, folder))
 
@@ -157,28 +163,28 @@ def job_type_share(spark: SparkSession, folder: str) -> DataFrame:
     return A.job_type_share(jobs(spark, folder))
 
 
-def top_companies(spark: SparkSession, folder: str) -> DataFrame:
-    return A.top_companies(jobs(spark, folder))
+def top_companies(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    return A.top_companies(jobs(spark, folder), n)
 
 
-def intern_employers(spark: SparkSession, folder: str) -> DataFrame:
-    return A.intern_employers(jobs(spark, folder))
+def intern_employers(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    return A.intern_employers(jobs(spark, folder), n)
 
 
-def seniority_breadth(spark: SparkSession, folder: str) -> DataFrame:
-    return A.seniority_breadth(jobs(spark, folder))
+def seniority_breadth(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    return A.seniority_breadth(jobs(spark, folder), n)
 
 
-def skill_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return A.skill_demand(jobs(spark, folder))
+def skill_demand(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    return A.skill_demand(jobs(spark, folder), n)
 
 
-def intern_skill_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return A.intern_skill_demand(jobs(spark, folder))
+def intern_skill_demand(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
+    return A.intern_skill_demand(jobs(spark, folder), n)
 
 
-def skills_gap(spark: SparkSession, folder: str) -> DataFrame:
-    return A.skills_gap(jobs(spark, folder))
+def skills_gap(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    return A.skills_gap(jobs(spark, folder), n)
 
 
 def city_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,8 +199,8 @@ def salary_disclosure(spark: SparkSession, folder: str) -> DataFrame:
     return A.salary_disclosure(jobs(spark, folder))
 
 
-def company_salary_transparency(spark: SparkSession, folder: str) -> DataFrame:
-    return A.company_salary_transparency(jobs(spark, folder))
+def company_salary_transparency(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    return A.company_salary_transparency(jobs(spark, folder), n)
 
 
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,12 +215,12 @@ def weekly_growth_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return A.weekly_growth_by_year(jobs(spark, folder))
 
 
-def internship_target_score(spark: SparkSession, folder: str) -> DataFrame:
-    return A.internship_target_score(jobs(spark, folder))
+def internship_target_score(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    return A.internship_target_score(jobs(spark, folder), n)
 
 
-def hiring_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return A.hiring_rank(jobs(spark, folder))
+def hiring_rank(spark: SparkSession, folder: str, n: int = 25) -> DataFrame:
+    return A.hiring_rank(jobs(spark, folder), n)
 
 
 # Dashboard ----------------------------------------------------------------
@@ -248,12 +254,14 @@ def seniority_counts(spark: SparkSession, folder: str, **facets: str) -> DataFra
     return E.seniority_counts(E.facet_filter(jobs(spark, folder), **facets))
 
 
-def company_counts(spark: SparkSession, folder: str, **facets: str) -> DataFrame:
-    return E.company_counts(E.facet_filter(jobs(spark, folder), **facets))
+def company_counts(spark: SparkSession, folder: str, n: int = 20, **facets: str) -> DataFrame:
+    return E.company_counts(E.facet_filter(jobs(spark, folder), **facets), n)
 
 
-def skill_counts(spark: SparkSession, folder: str, **facets: str) -> DataFrame:
-    return E.skill_counts(E.facet_filter(jobs(spark, folder), **facets))
+def skill_counts(
+    spark: SparkSession, folder: str, n: int = 15, intern_only: bool = False, **facets: str
+) -> DataFrame:
+    return E.skill_counts(E.facet_filter(jobs(spark, folder), **facets), n, intern_only)
 
 
 def city_counts(spark: SparkSession, folder: str, **facets: str) -> DataFrame:

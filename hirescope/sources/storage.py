@@ -195,6 +195,13 @@ def read_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return read_snapshot(spark, folder, names[-1])
 
 
+def read_listings(spark: SparkSession, history: str, snapshots: str) -> DataFrame:
+    """The listing history at ``history``, or the newest snapshot in ``snapshots`` where there is no history."""
+    if history_exists(spark, history):
+        return scan_listings(spark, history)
+    return read_latest_snapshot(spark, snapshots).select(*HISTORY_COLUMNS)
+
+
 def snapshot_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``snapshot, rows`` of every snapshot in ``folder``, read back from the files."""
     with_name = T.StructType(HISTORY.fields + [T.StructField(SNAPSHOT_COLUMN, T.StringType())])

@@ -72,6 +72,17 @@ def test_latest_snapshot_of_nothing(spark):
     assert S.read_latest_snapshot(spark, S.fresh_folder(spark, "test-none")).count() == 0
 
 
+def test_snapshot_stands_in_for_a_missing_history(spark):
+    jobs = C.clean_listings(_raw(spark, ODD_ROWS)).select(*HISTORY_COLUMNS)
+    runs = spark.createDataFrame([(1, T), (2, T + dt.timedelta(days=7))], "run_id long, started_at timestamp_ntz")
+    history, snapshots = S.fresh_folder(spark, "test-history"), S.fresh_folder(spark, "test-snapshots")
+    S.write_snapshots(jobs, runs, snapshots)
+    newest = S.read_listings(spark, history, snapshots)
+    assert _sorted(newest.collect()) == _sorted(jobs.where("run_id = 2").collect())
+    S.write_history(jobs, history)
+    assert _sorted(S.read_listings(spark, history, snapshots).collect()) == _sorted(jobs.collect())
+
+
 def test_export_filtered_round_trip(spark, sf0001):
     jobs = C.clean_listings(tables.raw_listings(spark, sf0001))
     out = ingest.export_filtered(spark, jobs, S.fresh_folder(spark, "test-export"), source="NetCards")
