@@ -3,7 +3,7 @@
     python -m hirescope REPORT TABLES_DIR [--out PATH] [--show N]
 
 REPORT is any function of :mod:`hirescope.plans.reports` or a ``*_job``
-function of :mod:`hirescope.plans.ingest` (``python -m hirescope --list``
+function of :mod:`hirescope.plans.ingest` or :mod:`hirescope.plans.publish` (``python -m hirescope --list``
 prints them).  The result is shown, or written as Parquet to ``--out``.
 The session comes from ``spark-submit``/the environment; jobs that write
 need ``spark.checkpoint.dir`` to name a shared folder.  ``--n`` sets the
@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from hirescope.plans import ingest, reports
+from hirescope.plans import ingest, publish, reports
 
 
 FACETS = ("job_type", "source", "seniority")
@@ -31,9 +31,10 @@ def available() -> dict:
         params = list(inspect.signature(fn).parameters)
         if fn.__module__ == reports.__name__ and params[:2] == ["spark", "folder"] and not name.startswith("_"):
             jobs[name] = fn
-    for name, fn in inspect.getmembers(ingest, inspect.isfunction):
-        if fn.__module__ == ingest.__name__ and name.endswith("_job"):
-            jobs[name.removesuffix("_job")] = fn
+    for module in (ingest, publish):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and name.endswith("_job"):
+                jobs[name.removesuffix("_job")] = fn
     jobs.pop("history_path", None)
     return jobs
 

@@ -161,6 +161,24 @@ def city_counts(filtered: DataFrame) -> DataFrame:
     return _value_counts(filtered, HF.city_bucket_detailed("location"), "city", "listings")
 
 
+def dashboard_page(filtered: DataFrame) -> DataFrame:
+    """All panels of the dashboard for already facet-filtered rows, as ``panel, label, value``."""
+    figures = kpis(filtered)
+    panels = {
+        "kpis": figures.unpivot([], figures.columns, "label", "value"),
+        "job_type_counts": job_type_counts(filtered),
+        "seniority_counts": seniority_counts(filtered),
+        "company_counts": company_counts(filtered),
+        "skill_counts": skill_counts(filtered),
+        "intern_skill_counts": skill_counts(filtered, intern_only=True),
+        "city_counts": city_counts(filtered),
+        "source_counts": source_counts(filtered),
+    }
+    return reduce(DataFrame.union, [counts.select(F.lit(name).alias("panel"), "*") for name, counts in panels.items()]).toDF(
+        "panel", "label", "value"
+    )
+
+
 def search_listings(jobs: DataFrame, pattern: str, regex: bool = True) -> DataFrame:
     """Rows where any browse column matches ``pattern`` case-insensitively.
 

@@ -9,7 +9,7 @@ no consumer needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope import functions as HF
@@ -55,6 +55,38 @@ def run_health(crawl_runs: DataFrame, raw: DataFrame, pages: DataFrame, jobs: Da
     )
 
 
+def collection_outages(crawl_runs: DataFrame, raw: DataFrame, pages: DataFrame) -> DataFrame:
+    """Stretches of a collector's runs in which a search term brought no card from a board.
+
+    Every run searches its terms on both boards. A stretch is ongoing if no later search of that term on
+    that board brought a card. Runs that did not search the term don't interrupt it.
+    """
+    key = ["collector", "source", "search_term"]
+    terms = F.array_distinct(F.filter("search_terms", lambda t: t.isNotNull()))
+    searches = crawl_runs.where(F.col("capture").isin("records", "html")).select(
+        "run_id", "capture", "collector", "started_at", F.explode(terms).alias("search_term")
+    )
+    searches = searches.withColumn("source", F.explode(F.array(*map(F.lit, extract.BOARDS))))
+    search = ["run_id", "source", "search_term"]
+    cards = raw.select(*search, F.lit("records").alias("capture")).union(
+        extract.kept_pages(pages).select(*search, F.lit("html").alias("capture"))
+    )
+    found = searches.join(cards.distinct().withColumn("found", F.lit(1)), [*search, "capture"], "left")
+    found = found.withColumn("found", F.coalesce("found", F.lit(0)))
+    # Windows run over one row per search; empty searches between the same successes form a stretch.
+    w = Window.partitionBy(*key)
+    upto = w.orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, 0)
+    found = found.withColumns({"successes": F.sum("found").over(upto), "all_successes": F.sum("found").over(w)})
+    order = F.struct("started_at", "run_id")
+    outages = found.where("found = 0").groupBy(*key, "successes", "all_successes").agg(
+        F.min_by("run_id", order).alias("first_run_id"),
+        F.max_by("run_id", order).alias("last_run_id"),
+        F.count("*").alias("runs"),
+    )
+    ongoing = (F.col("successes") == F.col("all_successes")).alias("ongoing")
+    return outages.select(*key, "first_run_id", "last_run_id", "runs", ongoing)
+
+
 def duplicate_report(raw: DataFrame, jobs: DataFrame | None = None) -> DataFrame:
     """Per run: raw rows, re-delivered copies, blank titles, duplicates removed, kept rows,
     and kept rows whose normalised (title, company) repeats an earlier kept row.

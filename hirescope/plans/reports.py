@@ -16,7 +16,9 @@ from hirescope.operators import approx as AP
 from hirescope.operators import cleaning as C
 from hirescope.operators import companies as CO
 from hirescope.operators import explore as E
+from hirescope.operators import insights as I
 from hirescope.operators import models as M
+from hirescope.operators import pay as P
 from hirescope.operators import quality as Q
 from hirescope.operators import trends as TR
 from hirescope.schema import HISTORY, HISTORY_COLUMNS, RAW_COLUMNS
@@ -61,12 +63,29 @@ def jobs(spark: SparkSession, folder: str) -> DataFrame:
     return scan
 
 
-def listings_sql(spark: SparkSession, folder: str, query: str = "SELECT * FROM jobs") -> DataFrame:
-    """The result of a SQL query over the cleaned listing history, registered as the view ``jobs``."""
-    jobs(spark, folder).createOrReplaceTempView("jobs")
+#: Who offers internships outside Dublin.
+DEFAULT_QUERY = """
+SELECT company, location, count(*) AS listings FROM jobs
+WHERE job_type = 'Internship / Graduate' AND lower(location) NOT LIKE '%dublin%'
+GROUP BY company, location
+"""
+
+
+def query_listings(spark: SparkSession, query: str, history: str, snapshots: str) -> DataFrame:
+    """The result of a SQL query over the view ``jobs``.
+
+    The view holds the listing history at ``history``, or the newest snapshot in ``snapshots`` where there
+    is no history, or no rows where there is neither.
+    """
+    S.read_listings(spark, history, snapshots).createOrReplaceTempView("jobs")
     return spark.sql(query)
 
 
+def listings_sql(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY) -> DataFrame:
+    """The result of a SQL query over ``folder``'s cleaned listings, registered as the view ``jobs``."""
+    return query_listings(spark, query, history_path(spark, folder), f"{folder}/snapshots")
+
+
 def _distinct_raw(spark: SparkSession, folder: str) -> DataFrame:
     return C.distinct_raw(tables.raw_listings(spark, folder))
 
@@ -272,6 +291,12 @@ def source_counts(spark: SparkSession, folder: str, **facets: str) -> DataFrame:
     return E.source_counts(E.facet_filter(jobs(spark, folder), **facets))
 
 
+def dashboard_page(
+    spark: SparkSession, folder: str, job_type: str = E.ALL, source: str = rules.BOARD_B, seniority: str = rules.SENIOR_LABEL
+) -> DataFrame:
+    return E.dashboard_page(E.facet_filter(jobs(spark, folder), job_type, source, seniority))
+
+
 # Trends, adverts and data quality -------------------------------------------
 
 
@@ -355,10 +380,47 @@ def advert_linking(spark: SparkSession, folder: str) -> DataFrame:
     return AD.advert_linking(jobs(spark, folder))
 
 
+def advert_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return AD.advert_versions(jobs(spark, folder))
+
+
+def vacancy_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return AD.vacancy_survival(jobs(spark, folder), tables.crawl_runs(spark, folder))
+
+
+def collection_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.collection_outages(
+        tables.crawl_runs(spark, folder), tables.raw_listings(spark, folder), tables.listing_pages(spark, folder)
+    )
+
+
 def company_alias_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return CO.company_alias_resolution(jobs(spark, folder))
 
 
+# Pay, skills and rules --------------------------------------------------------
+
+
+def parse_salary(spark: SparkSession, folder: str) -> DataFrame:
+    return P.stated_salaries(jobs(spark, folder))
+
+
+def salary_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return P.salary_benchmark(jobs(spark, folder))
+
+
+def weekly_insights(spark: SparkSession, folder: str) -> DataFrame:
+    return I.weekly_insights(jobs(spark, folder))
+
+
+def learning_path(spark: SparkSession, folder: str) -> DataFrame:
+    return I.learning_path(jobs(spark, folder))
+
+
+def keyword_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return I.keyword_rule_audit(jobs(spark, folder), tables.listing_reviews(spark, folder))
+
+
 # Learned labels -------------------------------------------------------------
 
 

@@ -2,9 +2,11 @@
 
 import pytest
 
+from hirescope.operators import adverts as AD
 from hirescope.operators import analytics as A
 from hirescope.operators import cleaning as C
 from hirescope.operators import explore as E
+from hirescope.operators import insights as I
 from hirescope.operators import quality as Q
 from hirescope.operators import trends as TR
 from hirescope.plans import reports as R
@@ -67,6 +69,10 @@ CASES = [
     (R.company_name_variants, Q.COMPANY_NAME_VARIANTS_SQL),
     (R.search_listings, J(E.SEARCH_LISTINGS_SQL)),
     (R.browse_listings, J(E.BROWSE_LISTINGS_SQL)),
+    (R.advert_versions, J(AD.ADVERT_VERSIONS_SQL)),
+    (R.vacancy_survival, J(AD.VACANCY_SURVIVAL_SQL)),
+    (R.weekly_insights, J(I.WEEKLY_INSIGHTS_SQL)),
+    (R.listings_sql, J(R.DEFAULT_QUERY)),
 ]
 
 
