@@ -26,7 +26,6 @@ CASES = [
     (R.intern_skill_demand, J(A.INTERN_SKILL_DEMAND_SQL)),
     (R.skills_gap, J(A.SKILLS_GAP_SQL)),
     (R.city_share, J(A.CITY_SHARE_SQL)),
-    (R.work_model_split, J(A.WORK_MODEL_SPLIT_SQL)),
     (R.salary_disclosure, J(A.SALARY_DISCLOSURE_SQL)),
     (R.company_salary_transparency, J(A.COMPANY_SALARY_TRANSPARENCY_SQL)),
     (R.daily_trend, J(A.DAILY_TREND_SQL)),
@@ -56,7 +55,6 @@ CASES = [
     (R.source_counts, J(E.SOURCE_COUNTS_SQL)),
     (R.city_bucket, J(f"SELECT run_id, seq, location, {A.CITY_SQL_EXPR} AS city FROM jobs")),
     (R.city_bucket_detailed, J(f"SELECT run_id, seq, location, {E.CITY_DETAILED_SQL_EXPR} AS city FROM jobs")),
-    (R.work_model, J(f"SELECT run_id, seq, {A.WORK_MODEL_SQL_EXPR} AS work_model FROM jobs")),
     (R.company_weekly_trend, J(TR.COMPANY_WEEKLY_TREND_SQL)),
     (R.skill_weekly_trend, J(TR.SKILL_WEEKLY_TREND_SQL)),
     (R.skill_cooccurrence, J(TR.SKILL_COOCCURRENCE_SQL)),
@@ -108,3 +106,9 @@ def test_facet_kpis_equal_filtered_kpis(spark, sf001):
                       ("Internship / Graduate", "VacancyHub.example", "Junior / Entry")]:
         expected = tuple(E.kpis(E.facet_filter(jobs, *selection)).first())
         assert cube.get(selection, (0, 0, 0, 0, 0)) == expected, selection
+
+
+def test_work_model_split(spark):
+    rows = [("Remote Analyst", None), ("Analyst", "Fully REMOTE or hybrid"), ("Hybrid Analyst", ""), ("Analyst", None), ("Chef", "on site")]
+    found = A.work_model_split(spark.createDataFrame(rows, "title string, summary string")).collect()
+    assert {r.work_model: r.listings for r in found} == {"Remote": 2, "Hybrid": 1, "On-site / Not Specified": 2}
