@@ -24,10 +24,12 @@ def run_health(crawl_runs: DataFrame, raw: DataFrame, pages: DataFrame, jobs: Da
     ``jobs`` is the cleaned history of ``raw`` when already at hand; it is
     cleaned here otherwise.
     """
-    page_counts = (
-        extract.distinct_pages(pages.select(*extract.PAGE_KEY, F.col("html").isNull().alias("_failed")))
-        .groupBy("run_id")
-        .agg(F.count(F.lit(1)).alias("pages"), F.count_if("_failed").cast("long").alias("failed_pages"))
+    def count_pages(some: DataFrame, name: str) -> DataFrame:
+        return extract.distinct_pages(some.select(*extract.PAGE_KEY)).groupBy("run_id").agg(F.count("*").alias(name))
+
+    # Only the scan for failed pages touches the page text, and it skips row groups without nulls.
+    page_counts = count_pages(pages, "pages").join(
+        count_pages(pages.where("html is null"), "failed_pages"), "run_id", "left"
     )
     raw_counts = C.distinct_raw(raw).groupBy("run_id").agg(F.count(F.lit(1)).alias("raw_rows"))
     jobs = C.clean_listings(raw) if jobs is None else jobs
