@@ -23,7 +23,7 @@ SLOTS = 1 << 20
 #: A slot is a feature if its log-count ratio is this many standard errors from zero.
 MIN_Z = 3.0
 #: The most features, those furthest from zero.
-MAX_FEATURES = 4096
+MAX_FEATURES = 8192
 #: The most labelled rows that a model is fitted on, so that fitting takes bounded memory.
 MAX_ROWS = 20_000
 MIN_SCORE = 0.3
