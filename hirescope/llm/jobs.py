@@ -17,6 +17,9 @@ from hirescope.llm import (
     decontamination,
     embeddings,
     html_text,
+    language_id,
+    merkle,
+    prefix_trie,
     sharding,
     simhash,
     token_counts,
@@ -106,6 +109,32 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language; a fixed quarter of the documents is held out of training."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = language_id.predict(docs, language_id.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def conversation_prefixes(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Every beginning that conversations share, how many do, and what storing it once saves."""
+    return prefix_trie.prefix_trie(turns, conv_ids)
+
+
+def manifest_check(docs: DataFrame) -> DataFrame:
+    """Every document's place in the dataset's manifest, and whether a received copy of it is unchanged.
+
+    ``received`` is a struct of the same columns as the other copy shows them.
+    """
+    fields = "doc_id", "source", "lang", "n_chars", "text"
+    own, copy = (merkle.row_digest(*(F.col(prefix + c) for c in fields)) for prefix in ("", "received."))
+    proved = merkle.add_proofs(docs.select("doc_id", "lang", own.alias("leaf"), copy.alias("copy_leaf")), "lang", "doc_id")
+    return merkle.check_proofs(proved, "copy_leaf").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.col("proof").cast("binary"), 256).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
     """A shard and a place in it for every document, with nearly equal bytes in each shard."""
     text = F.coalesce("text", F.lit("")).cast("binary")
