@@ -152,7 +152,7 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> D
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page and its length."""
-    found = html_text.extract_text(table(spark, tables_dir, "pages"))
+    found = html_text.extract_text(table(spark, tables_dir, "pages"), new_folder(spark, "page-text"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "repeated_blocks")
 
 

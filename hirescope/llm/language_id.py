@@ -120,11 +120,16 @@ def fit(docs: DataFrame, max_rows: int = MAX_ROWS) -> Model | None:
     of each language if there are enough, chosen by a hash of their ids; of a long text, evenly spread windows.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang")
-    n_languages = known.select("lang").distinct().count()
+    counts = known.groupBy("lang").agg(F.count("*").alias("n")).checkpoint()
+    n_languages = counts.count()
     if not n_languages:
         return None
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    few = known.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= max(1, max_rows // n_languages)).limit(max_rows)
+    most = max(1, max_rows // n_languages)
+    # Of a common language only about twice the texts needed are ranked.
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)).alias("drawn")
+    likely = known.select("doc_id", "lang", drawn).join(F.broadcast(counts), "lang").where(F.col("drawn") / (1 << 30) * F.col("n") <= 2 * most + 50)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "doc_id"))
+    few = likely.withColumn("place", place).where(F.col("place") <= most).limit(max_rows)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
