@@ -166,6 +166,18 @@ def write_snapshots(jobs: DataFrame, crawl_runs: DataFrame, folder: str) -> None
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT_COLUMN).csv(folder)
 
 
+def replace_snapshots(jobs: DataFrame, crawl_runs: DataFrame, names: DataFrame, folder: str) -> None:
+    """Make ``jobs`` all that the snapshots in ``names`` (``snapshot``) hold; those without rows are emptied."""
+    write_snapshots(jobs, crawl_runs, folder)
+    runs = crawl_runs.join(jobs.select("run_id").distinct(), "run_id", "left_semi")
+    gone = names.join(runs.select(snapshot_name(F.col("started_at")).alias(SNAPSHOT_COLUMN)), SNAPSHOT_COLUMN, "left_anti")
+    empty = jobs.sparkSession.createDataFrame([], HISTORY)
+    for row in gone.where(F.col(SNAPSHOT_COLUMN).isNotNull()).distinct().toLocalIterator():
+        path = f"{folder.rstrip('/')}/{SNAPSHOT_COLUMN}={row[0]}"
+        if history_exists(jobs.sparkSession, path):
+            write_csv(empty, path)
+
+
 def _list_dirs(spark: SparkSession, folder: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
@@ -188,11 +200,12 @@ def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the snapshot whose name sorts last; no rows when there is none."""
-    names = list_snapshots(spark, folder)
-    if not names:
-        return spark.createDataFrame([], HISTORY)
-    return read_snapshot(spark, folder, names[-1])
+    """Rows of the snapshot whose name sorts last, emptied ones aside; no rows when there is none."""
+    for name in reversed(list_snapshots(spark, folder)):
+        rows = read_snapshot(spark, folder, name)
+        if not rows.isEmpty():
+            return rows
+    return spark.createDataFrame([], HISTORY)
 
 
 def read_listings(spark: SparkSession, history: str, snapshots: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from hirescope.operators import cleaning as C
@@ -138,6 +140,30 @@ def test_page_ingests_keep_earlier_runs(spark):
     assert sorted(r.run_id for r in S.scan_listings(spark, paths[0]).collect()) == [1, 3]
 
 
+@pytest.mark.parametrize("emptied, left", [(1, {"jobs_20240304_0930": [3], "jobs_20240311_0930": [2]}), (2, {"jobs_20240304_0930": [1, 3]})])
+def test_run_that_becomes_empty_leaves_nothing(spark, emptied, left):
+    from test_extract import card_a, page
+
+    from hirescope.schema import LISTING_PAGES
+
+    def pages(*shown):
+        return spark.createDataFrame([(run, "NetCards", "t", 1, T, html) for run, html in shown], LISTING_PAGES)
+
+    minutes = {1: T, 2: T + dt.timedelta(days=7), 3: T + dt.timedelta(seconds=9)}  # runs 1 and 3 share a minute
+    runs = spark.createDataFrame([(k, "c", "html", t, t, t, ["t"]) for k, t in minutes.items()], CRAWL_RUNS)
+    base = S.fresh_folder(spark, "test-page-ingest")
+    paths = [f"{base}/history", f"{base}/snapshots", f"{base}/quarantine"]
+    full = page(card_a(title="analyst", href="/a"), card_a(title=" "))
+    ingest.ingest_page_runs(spark, pages(*((run, full) for run in minutes)), runs, *paths, f"{base}/stage-1")
+    ingest.ingest_page_runs(spark, pages((emptied, "<p>No results</p>")), runs, *paths, f"{base}/stage-2")
+    kept = sorted(set(minutes) - {emptied})
+    assert sorted(r.run_id for r in S.scan_listings(spark, paths[0]).collect()) == kept
+    assert sorted(r.run_id for r in spark.read.parquet(paths[2]).collect()) == kept
+    found = {n: sorted(r.run_id for r in S.read_snapshot(spark, paths[1], n).collect()) for n in S.list_snapshots(spark, paths[1])}
+    assert {n: ids for n, ids in found.items() if ids} == left
+    assert sorted(r.run_id for r in S.read_latest_snapshot(spark, paths[1]).collect()) == left[max(left)]
+
+
 def test_run_without_titles_is_emptied(spark):
     path = S.fresh_folder(spark, "test-history")
     ingest.ingest_listing_runs(spark, _raw(spark, ODD_ROWS), path)
