@@ -7,6 +7,7 @@ calls; the operators they wrap take and return DataFrames.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirescope import functions as HF
 from hirescope import rules
@@ -19,7 +20,11 @@ from hirescope.operators import explore as E
 from hirescope.operators import insights as I
 from hirescope.operators import models as M
 from hirescope.operators import pay as P
+from hirescope.operators import places as PL
+from hirescope.operators import posting as PO
 from hirescope.operators import quality as Q
+from hirescope.operators import search as SE
+from hirescope.operators import shifts as SH
 from hirescope.operators import trends as TR
 from hirescope.schema import HISTORY, HISTORY_COLUMNS, RAW_COLUMNS
 from hirescope.sources import extract as X
@@ -398,6 +403,18 @@ def company_alias_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return CO.company_alias_resolution(jobs(spark, folder))
 
 
+def posting_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return PO.posting_dates(jobs(spark, folder))
+
+
+def place_names(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.place_names(jobs(spark, folder))
+
+
+def hiring_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return SH.hiring_shifts(jobs(spark, folder))
+
+
 # Pay, skills and rules --------------------------------------------------------
 
 
@@ -454,6 +471,16 @@ def search_listings(spark: SparkSession, folder: str, pattern: str = DEFAULT_SEA
     return E.search_listings(jobs(spark, folder), pattern).select(*HISTORY_COLUMNS)
 
 
+def ranked_search(spark: SparkSession, folder: str, text: str = SE.DEFAULT_SEARCH) -> DataFrame:
+    """Index the adverts of ``folder`` in a new index, the newest run as a later addition, and search them."""
+    listings, index = jobs(spark, folder), S.fresh_folder(spark, "search-index")
+    newest = listings.agg(F.max("run_id")).first()[0]
+    if newest is not None:
+        SE.add_runs(listings.where(F.col("run_id") < newest), index)
+        SE.add_runs(listings.where(F.col("run_id") == newest), index)
+    return SE.search(spark, index, text)
+
+
 def browse_listings(spark: SparkSession, folder: str) -> DataFrame:
     return E.browse_listings(jobs(spark, folder))
 
