@@ -26,6 +26,7 @@ from hirescope.operators import quality as Q
 from hirescope.operators import search as SE
 from hirescope.operators import shifts as SH
 from hirescope.operators import trends as TR
+from hirescope.operators import vacancies as V
 from hirescope.schema import HISTORY, HISTORY_COLUMNS, RAW_COLUMNS
 from hirescope.sources import extract as X
 from hirescope.sources import storage as S
@@ -403,6 +404,10 @@ def company_alias_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return CO.company_alias_resolution(jobs(spark, folder))
 
 
+def same_vacancy_matching(spark: SparkSession, folder: str) -> DataFrame:
+    return V.same_vacancy(jobs(spark, folder))
+
+
 def posting_dates(spark: SparkSession, folder: str) -> DataFrame:
     return PO.posting_dates(jobs(spark, folder))
 
