@@ -17,9 +17,11 @@ from hirescope.operators import approx as AP
 from hirescope.operators import cleaning as C
 from hirescope.operators import companies as CO
 from hirescope.operators import explore as E
+from hirescope.operators import forecast as FO
 from hirescope.operators import insights as I
 from hirescope.operators import models as M
 from hirescope.operators import pay as P
+from hirescope.operators import pay_estimate as PE
 from hirescope.operators import places as PL
 from hirescope.operators import posting as PO
 from hirescope.operators import quality as Q
@@ -431,6 +433,14 @@ def salary_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return P.salary_benchmark(jobs(spark, folder))
 
 
+def pay_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return PE.pay_estimate(jobs(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return FO.demand_forecast(jobs(spark, folder))
+
+
 def weekly_insights(spark: SparkSession, folder: str) -> DataFrame:
     return I.weekly_insights(jobs(spark, folder))
 
