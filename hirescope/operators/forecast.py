@@ -29,7 +29,7 @@ _YEAR = 364
 def _season(days: np.ndarray, listings: np.ndarray, target: int) -> float:
     """How the weeks around a year before day ``target`` compared with the half year around them."""
     before = days < min(target, target - _YEAR + 190)
-    near = np.abs(days - (target - _YEAR)) <= 7
+    near = np.abs(days - (target - _YEAR)) <= 21
     around = np.abs(days - (target - _YEAR)) <= 182
     usual = listings[before & around].mean() if (before & around).any() else 0.0
     return float(np.clip(listings[near].mean() / usual, 0.2, 5.0)) if near.any() and usual > 0 else 1.0

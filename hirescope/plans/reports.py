@@ -16,6 +16,7 @@ from hirescope.operators import analytics as A
 from hirescope.operators import approx as AP
 from hirescope.operators import cleaning as C
 from hirescope.operators import companies as CO
+from hirescope.operators import discovery as D
 from hirescope.operators import explore as E
 from hirescope.operators import forecast as FO
 from hirescope.operators import insights as I
@@ -441,6 +442,14 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return FO.demand_forecast(jobs(spark, folder))
 
 
+def new_skills(spark: SparkSession, folder: str) -> DataFrame:
+    return D.new_skills(jobs(spark, folder))
+
+
+def other_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return D.other_titles(jobs(spark, folder))
+
+
 def weekly_insights(spark: SparkSession, folder: str) -> DataFrame:
     return I.weekly_insights(jobs(spark, folder))
 
