@@ -6,8 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: A node with more links than this, and than this share of all links, is joined without moving its links.
+POPULAR_LINKS, POPULAR_SHARE = 500, 1e-4
+
+
 def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("a").agg(F.min("b").alias("low"))
+    return edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("links"))
+
+
+def _with_lowest(edges: DataFrame, popular: float) -> DataFrame:
+    """``edges`` with ``low``, the smallest neighbour ``b`` of each node ``a``.
+
+    Links of nodes with more than ``popular`` links stay where they are, so that no such node fills a task.
+    """
+    lowest = _lowest(edges)
+    few = lowest.where(F.col("links") > popular).select("a", "low").checkpoint()
+    if few.isEmpty():
+        return edges.join(lowest.select("a", "low"), "a")
+    others = edges.join(F.broadcast(few.select("a")), "a", "left_anti")
+    others = others.join(lowest.where(F.col("links") <= popular).select("a", "low"), "a")
+    return edges.join(F.broadcast(few), "a").unionByName(others)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,9 +49,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 pairs.select("b", "b").distinct()
             )
         seen = state
+        # Links are counted from either end, so at most 1 / POPULAR_SHARE nodes have more than this.
+        popular = max(POPULAR_LINKS, 2 * state[0] * POPULAR_SHARE)
         both = pairs.union(pairs.select("b", "a"))
-        large = both.join(_lowest(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+        large = _with_lowest(both, popular).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
         large = large.distinct()
-        small = large.join(_lowest(large), "a")
+        small = large.join(_lowest(large).select("a", "low"), "a")
         moved = small.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         pairs = moved.union(small.select("a", "low")).distinct().checkpoint()
