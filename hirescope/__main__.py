@@ -8,7 +8,7 @@ prints them).  The result is shown, or written as Parquet to ``--out``.
 The session comes from ``spark-submit``/the environment; jobs that write
 need ``spark.checkpoint.dir`` to name a shared folder.  ``--n`` sets the
 length of a top list; ``listings_sql`` runs ``--query`` over the view ``jobs``;
-``ranked_search`` searches for ``--text``.
+``ranked_search`` searches for ``--text``; ``application_shortlist`` takes the skills in ``--known``.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from hirescope.plans import ingest, publish, reports
 
 
 FACETS = ("job_type", "source", "seniority")
-OPTIONS = ("n", "intern_only", "query", "text")
+OPTIONS = ("n", "intern_only", "query", "text", "known")
 
 
 def available() -> dict:
@@ -52,6 +52,7 @@ def main(argv=None) -> int:
     parser.add_argument("--intern-only", action="store_true", default=None, help="count skills of internships only")
     parser.add_argument("--query", help="SQL over the view jobs, for listings_sql")
     parser.add_argument("--text", help="words to search for, for ranked_search")
+    parser.add_argument("--known", nargs="+", help="skills the job seeker knows, for application_shortlist")
     parser.add_argument("--list", action="store_true", help="list the available jobs")
     args = parser.parse_args(argv)
     jobs = available()

@@ -6,6 +6,8 @@ per-row step on it.  These are the entry points a scheduler or notebook
 calls; the operators they wrap take and return DataFrames.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -385,6 +387,10 @@ def page_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     return X.kept_pages(tables.listing_pages(spark, folder))
 
 
+def markup_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return X.markup_drift(tables.listing_pages(spark, folder))
+
+
 def advert_linking(spark: SparkSession, folder: str) -> DataFrame:
     return AD.advert_linking(jobs(spark, folder))
 
@@ -397,6 +403,16 @@ def vacancy_survival(spark: SparkSession, folder: str) -> DataFrame:
     return AD.vacancy_survival(jobs(spark, folder), tables.crawl_runs(spark, folder))
 
 
+#: What the job seeker of the shortlist knows unless told otherwise.
+DEFAULT_KNOWN = ("sql", "python", "excel")
+
+
+def application_shortlist(
+    spark: SparkSession, folder: str, known: Sequence[str] = DEFAULT_KNOWN, job_type: str = rules.INTERN_LABEL
+) -> DataFrame:
+    return AD.application_shortlist(jobs(spark, folder), tables.crawl_runs(spark, folder), known, job_type)
+
+
 def collection_outages(spark: SparkSession, folder: str) -> DataFrame:
     return Q.collection_outages(
         tables.crawl_runs(spark, folder), tables.raw_listings(spark, folder), tables.listing_pages(spark, folder)

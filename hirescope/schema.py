@@ -106,3 +106,11 @@ PARSED_PAGE = T.StructType(
         T.StructField("cards", T.ArrayType(CARD)),
     ]
 )
+
+# Per page, how many of its cards took a field from which of the places its board profile tries.
+USED_PLACES = T.StructType(
+    [field for field in PARSED_PAGE if field.name not in ("fetched_at", "cards")]
+    + [T.StructField("choices", T.ArrayType(T.StructType(
+        [T.StructField("field", _S), T.StructField("choice", T.IntegerType()), T.StructField("cards", _L)]
+    )))]
+)

@@ -15,6 +15,7 @@ text.  Entities are decoded in text and attribute values.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -239,6 +240,36 @@ def extract_page(source: str, html: str | None):
         return True, 1, [{"card_no": 0, "reason": f"{UNREADABLE}: {type(error).__name__}"}]
 
 
+def _choice(element: Element, places: tuple[Place, ...]) -> int:
+    return next((i for i, place in enumerate(places, 1) if element.find(place.tag, place.pattern())), 0)
+
+
+def used_places(source: str, html: str | None):
+    """``(parsed, n_cards, choices)``: how many of the page's cards took each field from which place.
+
+    Each of ``choices`` holds a ``field``, the position from 1 of the first of its places that a card has
+    (0: none), and the number of such ``cards``, rejected ones included. On boards with several kinds of
+    card elements, the field ``card`` tells which was used. ``parsed`` and ``n_cards`` are those of
+    :func:`extract_page`; the one card that stands for an unreadable page has no place for any field.
+    """
+    board = BOARDS.get(source)
+    if html is None or board is None:
+        return False, 0, []
+    kinds = [place.tag for place in board.cards]
+    fields = [*board.fields, "url"] + ["card"] * (len(kinds) > 1)
+    try:
+        found = find_cards(parse_html(html), board)
+    except (ValueError, AssertionError, RecursionError):
+        return True, 1, [{"field": field, "choice": 0, "cards": 1} for field in fields]
+    counts: Counter = Counter()
+    for card in found:
+        counts.update((field, _choice(card, places)) for field, places in board.fields.items())
+        counts["url", int(card.find("a", href=True) is not None)] += 1
+        if len(kinds) > 1:
+            counts["card", kinds.index(card.tag) + 1] += 1
+    return True, len(found), [{"field": f, "choice": c, "cards": n} for (f, c), n in counts.items()]
+
+
 # Pages converted to Python objects at a time: bounds worker memory however
 # large the Arrow batches Spark sends are (pages are tens of kilobytes each).
 PAGES_PER_SLICE = 256
@@ -273,6 +304,21 @@ def parse_batches(batches):
             )
 
 
+def used_place_batches(batches):
+    """``mapInArrow`` body: page batches in, one row per page out with what :func:`used_places` finds."""
+    import pyarrow as pa
+
+    choice = pa.struct([("field", pa.string()), ("choice", pa.int32()), ("cards", pa.int64())])
+    for whole in batches:
+        keys = [field for field in whole.schema if field.name != "html"]
+        found = [pa.field("parsed", pa.bool_()), pa.field("n_cards", pa.int32()), pa.field("choices", pa.list_(choice))]
+        for start in range(0, whole.num_rows, PAGES_PER_SLICE):
+            pages = whole.slice(start, PAGES_PER_SLICE).to_pylist()
+            for page in pages:
+                page["parsed"], page["n_cards"], page["choices"] = used_places(page["source"], page.pop("html"))
+            yield pa.RecordBatch.from_pylist(pages, pa.schema(keys + found))
+
+
 def _arrow_schema():
     import pyarrow as pa
 

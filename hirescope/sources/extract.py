@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope import rules
-from hirescope.schema import PARSED_PAGE, RAW_COLUMNS
+from hirescope.schema import PARSED_PAGE, RAW_COLUMNS, USED_PLACES
 from hirescope.functions.calendar import wall_micros
 from hirescope.sources import cards as card_parser
 
@@ -138,4 +138,15 @@ def kept_pages(pages: DataFrame) -> DataFrame:
     return page_cutoff(parse_pages(pages)).select(*PAGE_KEY, "n_cards")
 
 
+def markup_drift(pages: DataFrame) -> DataFrame:
+    """Which of the places that a board profile tries supplied each field, per run: a sign of changed markup.
+
+    One row per run, board, field and ``choice`` that occurs, with the number of ``cards`` on kept pages:
+    1 is the place tried first, 0 means that a card has none of them. See :func:`cards.used_places`.
+    """
+    found = pages.select(*PAGE_KEY, "html").mapInArrow(card_parser.used_place_batches, USED_PLACES)
+    choices = page_cutoff(found).select("run_id", "source", F.explode("choices").alias("c")).select("run_id", "source", "c.*")
+    return choices.groupBy("run_id", "source", "field", "choice").agg(F.sum("cards").alias("cards"))
+
+
 BOARDS = (rules.BOARD_A, rules.BOARD_B)

@@ -199,6 +199,19 @@ def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(HISTORY).options(**CSV_READ_OPTIONS).csv(path)
 
 
+def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all snapshots in ``folder``; none where it has no snapshots or doesn't exist."""
+    if not list_snapshots(spark, folder):
+        return spark.createDataFrame([], HISTORY)
+    return spark.read.schema(HISTORY).options(**CSV_READ_OPTIONS).csv(folder).select(*HISTORY_COLUMNS)
+
+
+def stored_runs(spark: SparkSession, path: str) -> DataFrame:
+    """``run_id`` of each run with a partition in the history at ``path``, emptied ones included."""
+    names = (name.removeprefix("run_id=") for name in _list_dirs(spark, path) if name.startswith("run_id="))
+    return spark.createDataFrame([(int(name),) for name in names if name.lstrip("-").isdigit()], "run_id long")
+
+
 def read_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the snapshot whose name sorts last, emptied ones aside; no rows when there is none."""
     for name in reversed(list_snapshots(spark, folder)):

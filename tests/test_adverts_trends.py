@@ -108,3 +108,43 @@ def test_weekly_trend_laws(spark, sf0001):
     weekly = trends.advert_weekly_trend(linked, jobs).collect()
     assert sum(r.new_adverts for r in weekly) == linked.select("advert_run_id", "advert_seq").distinct().count()
     assert all(r.new_adverts <= r.active_adverts for r in weekly)
+
+
+def test_versions_follow_changes_within_and_across_hours(spark):
+    minute = dt.timedelta(minutes=1)
+    url = "https://x.example/a"
+    titles = ["Analyst", "Analyst", "Engineer", "Analyst", "Analyst", "Analyst", "Engineer"]
+    minutes = [0, 1, 2, 3, 59, 61, 200]
+    rows = [(i, 1, title, url, D0 + at * minute, None) for i, (title, at) in enumerate(zip(titles, minutes))]
+    found = sorted(adverts.advert_versions(_jobs(spark, rows)).collect(), key=lambda r: r.version)
+    starts = [D0 + at * minute for at in (0, 2, 3, 200)]
+    assert [(r.version, r.title, r.sightings) for r in found] == [
+        (1, "Analyst", 2), (2, "Engineer", 1), (3, "Analyst", 3), (4, "Engineer", 1),
+    ]
+    assert [r.valid_from for r in found] == starts
+    assert [r.valid_to for r in found] == [*starts[1:], None]
+
+
+def test_shortlist_keeps_open_adverts_by_their_latest_sighting(spark):
+    week = dt.timedelta(days=7)
+    rows = [
+        (1, 1, "Intern, Sligo", "https://x.example/gone", D0, "SQL"),
+        (1, 2, "Data Intern", "https://x.example/open?trk=1", D0, "SQL"),
+        (2, 1, "Graduate Analyst", "https://x.example/open?trk=2", D0 + week, "Excel, Python and Tableau"),
+        (2, 2, "Data Intern", "https://x.example/promoted", D0, None),
+        (2, 3, "Senior Analyst", "https://x.example/promoted", D0 + week, None),
+        (2, 4, "Intern", "https://x.example/plain", D0 + week, None),
+        # No record of this run: nothing says that its adverts have closed.
+        (9, 1, "Intern, Cork", "https://x.example/unknown-run", D0, "Tableau"),
+        (2, 5, "Intern, Galway", None, D0 + week, "SQL"),
+    ]
+    runs = spark.createDataFrame([(1, "c", D0), (2, "c", D0 + week)], "run_id long, collector string, started_at timestamp_ntz")
+    found = adverts.application_shortlist(_jobs(spark, rows), runs, ["PYTHON", "Excel"]).collect()
+    assert {r.advert_url.split("/")[-1]: (r.first_seen, r.known_skills, r.missing_skills) for r in found} == {
+        "open": (D0, 2, ["tableau"]),
+        "plain": (D0 + week, 0, []),
+        "unknown-run": (D0, 0, ["tableau"]),
+    }
+    assert len(found) == 3
+    seniors = adverts.application_shortlist(_jobs(spark, rows), runs, [], "Data Analyst").collect()
+    assert [r.title for r in seniors] == ["Senior Analyst"]

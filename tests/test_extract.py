@@ -189,3 +189,41 @@ def test_unreadable_page_is_rejected_with_a_reason(monkeypatch):
 
     monkeypatch.setattr(cards, "parse_html", fail)
     assert cards.extract_page("NetCards", "<p>") == (True, 1, [{"card_no": 0, "reason": "unreadable page: ValueError"}])
+
+
+def _drift(spark, rows):
+    return {tuple(r)[:4]: r.cards for r in extract.markup_drift(_pages(spark, rows)).collect()}
+
+
+def test_markup_drift_names_the_place_of_each_field(spark):
+    plain = '<li class="result-card"><h3>Analyst</h3><h4></h4><span class="listed-time">x</span></li>'
+    bare = '<li class="result-card"><a class="hidden-nested-link" href="/c">Gamma</a></li>'
+    rows = [
+        (1, "NetCards", "t", 1, T0, page(card_a(), card_a(title=None))),
+        (1, "NetCards", "t", 1, T0, page(card_a(), card_a(title=None))),
+        (1, "NetCards", "u", 1, T0, page(plain, bare)),
+        (1, "NetCards", "u", 2, T0, page()),
+        (1, "NetCards", "u", 3, T0, page(card_a())),
+        (2, "VacancyHub.example", "t", 1, T0, card_b(1, salary="60k") + card_b(2, company='<p class="company">E</p>')),
+        (2, "VacancyHub.example", "t", 2, T0, None),
+        (3, "Elsewhere", "t", 1, T0, page(card_a())),
+    ]
+    a, b = (1, "NetCards"), (2, "VacancyHub.example")
+    assert _drift(spark, rows) == {
+        (*a, "card", 1): 2, (*a, "card", 2): 2,
+        (*a, "title", 1): 1, (*a, "title", 2): 1, (*a, "title", 0): 2,
+        (*a, "company", 1): 2, (*a, "company", 2): 1, (*a, "company", 3): 1,
+        (*a, "location", 1): 2, (*a, "location", 0): 2,
+        (*a, "posted", 1): 2, (*a, "posted", 2): 1, (*a, "posted", 0): 1,
+        (*a, "url", 1): 3, (*a, "url", 0): 1,
+        (*b, "title", 1): 2, (*b, "company", 1): 1, (*b, "company", 2): 1, (*b, "location", 1): 2,
+        (*b, "salary", 1): 1, (*b, "salary", 0): 1, (*b, "posted", 1): 2, (*b, "url", 1): 2,
+    }
+
+
+def test_markup_drift_counts_every_card_of_kept_pages(spark, sf001):
+    pages = tables.listing_pages(spark, sf001)
+    kept = {(r.run_id, r.source): r.n for r in extract.kept_pages(pages).groupBy("run_id", "source").agg(F.sum("n_cards").alias("n")).collect()}
+    fields = extract.markup_drift(pages).groupBy("run_id", "source", "field").agg(F.sum("cards").alias("n")).collect()
+    assert {(r.run_id, r.source) for r in fields} == set(kept)
+    assert all(r.n == kept[r.run_id, r.source] for r in fields)

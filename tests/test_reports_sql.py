@@ -69,6 +69,7 @@ CASES = [
     (R.browse_listings, J(E.BROWSE_LISTINGS_SQL)),
     (R.advert_versions, J(AD.ADVERT_VERSIONS_SQL)),
     (R.vacancy_survival, J(AD.VACANCY_SURVIVAL_SQL)),
+    (R.application_shortlist, J(AD.APPLICATION_SHORTLIST_SQL)),
     (R.weekly_insights, J(I.WEEKLY_INSIGHTS_SQL)),
     (R.listings_sql, J(R.DEFAULT_QUERY)),
 ]
@@ -82,7 +83,9 @@ def test_report_matches_sql(spark, sf001, report, sql):
 
 def test_odd_tables_selected_reports(spark, odd):
     for report, sql in [(R.clean_listings, C.CLEAN_LISTINGS_SQL), (R.hiring_rank, J(A.HIRING_RANK_SQL)),
-                        (R.duplicate_report, J(Q.DUPLICATE_REPORT_SQL)), (R.kpis, J(E.KPIS_SQL))]:
+                        (R.duplicate_report, J(Q.DUPLICATE_REPORT_SQL)),
+                        (R.advert_versions, J(AD.ADVERT_VERSIONS_SQL)),
+                        (R.application_shortlist, J(AD.APPLICATION_SHORTLIST_SQL)), (R.kpis, J(E.KPIS_SQL))]:
         ok, msg = same_rows(report(spark, odd), sql, odd)
         assert ok, (report.__name__, msg)
 

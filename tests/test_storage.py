@@ -85,6 +85,27 @@ def test_snapshot_stands_in_for_a_missing_history(spark):
     assert _sorted(S.read_listings(spark, history, snapshots).collect()) == _sorted(jobs.collect())
 
 
+def test_restore_adds_only_lost_runs(spark):
+    jobs = C.clean_listings(_raw(spark, ODD_ROWS)).select(*HISTORY_COLUMNS)
+    runs = spark.createDataFrame([(1, T), (2, T + dt.timedelta(days=7))], "run_id long, started_at timestamp_ntz")
+    history, snapshots = S.fresh_folder(spark, "test-history"), S.fresh_folder(spark, "test-snapshots")
+    assert ingest.restore_history(spark, snapshots, history).collect() == []
+    S.write_snapshots(jobs, runs, snapshots)
+    for _ in range(2):
+        assert _sorted(ingest.restore_history(spark, snapshots, history).collect()) == _sorted(jobs.collect())
+
+    partly = S.fresh_folder(spark, "test-history")
+    S.write_history(jobs.where("run_id = 2").withColumn("title", F.lit("Corrected")), partly)
+    restored = ingest.restore_history(spark, snapshots, partly).collect()
+    assert {r.title for r in restored if r.run_id == 2} == {"Corrected"}
+    assert _sorted(r for r in restored if r.run_id == 1) == _sorted(jobs.where("run_id = 1").collect())
+    # A run emptied on purpose isn't lost, and later runs go into the same history.
+    ingest.reload_run(spark, spark.createDataFrame([], RAW_LISTINGS), partly, 1)
+    assert {r.run_id for r in ingest.restore_history(spark, snapshots, partly).collect()} == {2}
+    ingest.ingest_listing_runs(spark, _raw(spark, [(3, *ODD_ROWS[0][1:])]), partly)
+    assert {r.run_id for r in S.scan_listings(spark, partly).collect()} == {2, 3}
+
+
 def test_export_filtered_round_trip(spark, sf0001):
     jobs = C.clean_listings(tables.raw_listings(spark, sf0001))
     out = ingest.export_filtered(spark, jobs, S.fresh_folder(spark, "test-export"), source="NetCards")
