@@ -84,9 +84,15 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return words, place[np.searchsorted(starts, np.arange(0, n, BLOCK))]
 
 
-def unpack(words: np.ndarray, n: int, blocks: np.ndarray) -> np.ndarray:
-    """The ``n`` ids that ``words`` hold. All blocks are read side by side, then all words at once."""
-    out = np.zeros(n, dtype=np.uint64)
+def unpack(words: np.ndarray, n: int, blocks: np.ndarray, first: int = 0, last: int | None = None) -> np.ndarray:
+    """The ids in blocks ``first`` up to but not including ``last`` (default: all) of ``words``, which hold ``n`` ids.
+
+    Only the words of these blocks are read, all at once.
+    """
+    last = len(blocks) if last is None else last
+    borders = np.append(blocks, len(words))
+    words = words[borders[first] : borders[last]]
+    out = np.zeros(min(n, last * BLOCK) - first * BLOCK, dtype=np.uint64)
     kinds = (words & np.uint64(15)).astype(np.int64)
     raw = np.zeros(len(words), dtype=bool)
     for at in np.flatnonzero(kinds == ESCAPE).tolist():
@@ -195,3 +201,31 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return docs.join(F.broadcast(offsets), "file").select(
         "doc_id", (F.col("file_start") + F.col("start")).alias("start"), "n_tokens", "ids_crc32"
     )
+
+
+def read_documents(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """``doc_id`` and ``ids`` (closing id included) of the documents below ``path`` whose ``doc_id`` is in ``wanted``.
+
+    Only the blocks that hold their ids are decoded. Several documents of one ``doc_id`` get a row each;
+    ids that no document has, and null, get none.
+    """
+    segments = spark.read.schema(SEGMENT_FIELDS).parquet(path)
+    listed = segments.select("file", "segment", F.posexplode("doc_ids").alias("place", "doc_id"))
+    chosen = listed.join(wanted.select("doc_id"), "doc_id", "left_semi")
+    # A segment lists few enough documents for one row.
+    places = chosen.groupBy("file", "segment").agg(F.sort_array(F.collect_list("place")).alias("places"))
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, blocks = np.frombuffer(row["words"], dtype="<u8"), np.array(row["block_words"])
+                ends = np.cumsum(row["lengths"])
+                for place in row["places"]:
+                    end = int(ends[place])
+                    start = end - row["lengths"][place]
+                    first, last = start // BLOCK, -(-end // BLOCK)
+                    ids = unpack(words, row["n_ids"], blocks, first, last)[start - first * BLOCK : end - first * BLOCK]
+                    columns = [pa.array([row["doc_ids"][place]], pa.int64()), pa.array([ids.astype(np.int64)], pa.list_(pa.int64()))]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids"])
+
+    return segments.join(places, ["file", "segment"]).mapInArrow(read, "doc_id long, ids array<long>")

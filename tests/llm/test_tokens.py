@@ -56,6 +56,24 @@ def test_section_counts_add_up(docs):
     assert sorted(first) == [(0, 0, 1), (1, 1, 2), (2, 2, 3), (3, 3, 5)]
 
 
+def test_section_counts_equal_a_walk_over_the_tokens(docs):
+    library = Tokenizer.from_file(BYTES)
+    found = {(r.doc_id, r.section): r.n_tokens for r in token_counts.count_section_tokens(docs.where("doc_id > 1"), BYTES).collect()}
+    expected = {}
+    for doc_id, text in enumerate(TEXTS):
+        if doc_id < 2 or not text:
+            continue
+        # In this vocabulary a token has a character for each byte.
+        data, at = text.encode(), 0
+        lines = data.count(b"\n") + (not data.endswith(b"\n"))
+        expected |= {(doc_id, line): 0 for line in range(lines)}
+        for token, size in ((t, len(t.encode()) if t.startswith("<|") else len(t)) for t in library.encode(text, add_special_tokens=False).tokens):
+            expected[doc_id, data.count(b"\n", 0, at)] += 1
+            at += size
+        assert at == len(data)
+    assert found == expected
+
+
 def test_token_crossing_a_section_end_counts_for_the_first(spark):
     docs = spark.createDataFrame([(1, "hello")], "doc_id long, text string")
     rows = token_counts.count_section_tokens(docs, BYTES, lambda text: [2]).collect()
@@ -75,6 +93,28 @@ def test_token_files_hold_all_ids_in_order(spark, docs):
         at += len(ids)
 
 
+def test_chosen_documents_are_read_alone(spark, docs):
+    library, path = Tokenizer.from_file(WORDS), new_folder(spark, "test-token-files")
+    token_files.write_token_files(docs.repartition(3), WORDS, 2, path)
+    wanted = spark.createDataFrame([(1,), (1,), (8,), (14,), (99,), (None,)], "doc_id long")
+    rows = sorted(token_files.read_documents(spark, path, wanted).collect())
+    assert [r.doc_id for r in rows] == [1, 1, 8, 14]
+    for row in rows:
+        assert row.ids == library.encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids + [2]
+
+
+def test_chosen_blocks_are_read_alone():
+    rng = np.random.default_rng(3)
+    ids = rng.integers(0, 2**63, 5000, dtype=np.uint64) >> rng.integers(0, 60, 5000, dtype=np.uint64)
+    words, blocks = token_files.pack(ids)
+    for first, last in [(0, 1), (1, 3), (4, 5), (2, 2)]:
+        damaged = words.copy()
+        damaged[: blocks[first]] = 0
+        damaged[blocks[last] if last < len(blocks) else len(words) :] = 0
+        read = token_files.unpack(damaged, 5000, blocks, first, last)
+        assert (read == ids[first * token_files.BLOCK : last * token_files.BLOCK]).all()
+
+
 @pytest.mark.parametrize("high", [2, 300, 49408, 2**31, 2**63])
 def test_packed_ids_round_trip(high):
     rng = np.random.default_rng(high % 1000)
