@@ -122,7 +122,10 @@ def test_planted_tools_rank_first(spark):
         said += [" ".join(rng.choices(fillers, k=12)).capitalize() + "." for _ in range(3)]
         rng.shuffle(said)
         rows.append({"url": f"/{i}", "summary": " ".join(said)})
-    found = [r.skill for r in discovery.new_skills(jobs_of(spark, rows), known).collect()]
+    result = discovery.new_skills(jobs_of(spark, rows), known).collect()
+    holders = {t.lower(): sum(t in r["summary"] for r in rows) for t in planted}
+    assert {r.skill: r.adverts for r in result if r.skill in holders} == holders
+    found = [r.skill for r in result]
     assert set(found[:3]) == {"zorbix", "quandle db", "flumer"} and not set(found) & {*fillers, *known, "db", "quandle"}
     assert discovery.new_skills(jobs_of(spark, [])).count() == 0
 
