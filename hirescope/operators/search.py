@@ -1,7 +1,7 @@
 """Search over adverts by words, the most relevant first, from a stored index that grows with each run.
 
-The index has two tables. ``adverts`` holds what each run showed of each advert, partitioned by run, so
-adding a run again replaces it. ``postings`` holds how often each word occurs in each text of an advert,
+The index has two tables. ``adverts`` holds what each run showed of each advert, with a partition for each
+update; a run that was added again counts as the latest update has it. ``postings`` holds how often each word occurs in each text of an advert,
 partitioned by a hash of the word, so a search reads only the partitions of its words. A text seen again is
 not indexed again, and a text that an advert no longer has is passed over.
 """
@@ -19,7 +19,7 @@ SEARCHED = ("title", "company", "location", "summary")
 WORD_GROUPS = 64
 #: BM25: how fast repeats of a word stop counting, and how much long texts are held back.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
-ADVERTS = "advert_url string, scraped_at timestamp_ntz, seq bigint, title string, company string, text_id bigint, words bigint, run_id bigint"
+ADVERTS = "advert_url string, scraped_at timestamp_ntz, seq bigint, title string, company string, text_id bigint, words bigint, run_id bigint, added bigint"
 POSTINGS = "word string, advert_url string, text_id bigint, times bigint, word_group int"
 
 
@@ -37,6 +37,12 @@ def _stored(spark: SparkSession, path: str, fields: str) -> DataFrame:
     return spark.read.schema(fields).parquet(path) if S.history_exists(spark, path) else spark.createDataFrame([], fields)
 
 
+def _current(adverts: DataFrame) -> DataFrame:
+    """The rows of ``adverts`` that count: each run's from the latest update that had it."""
+    latest = adverts.groupBy("run_id").agg(F.max("added").alias("added"))
+    return adverts.join(latest, ["run_id", "added"]).where("advert_url is not null")
+
+
 def add_runs(jobs: DataFrame, path: str) -> None:
     """Add the runs of ``jobs`` to the index at ``path``, which is created if needed.
 
@@ -48,7 +54,8 @@ def add_runs(jobs: DataFrame, path: str) -> None:
     latest = keyed.groupBy("run_id", "advert_url").agg(shown.alias("shown")).select("run_id", "advert_url", "shown.*")
     latest = latest.withColumn("split", split_words(*SEARCHED)).withColumn("text_id", F.xxhash64("split")).checkpoint()
 
-    known = _stored(spark, f"{path}/adverts", ADVERTS).select("advert_url", "text_id").distinct()
+    stored = _stored(spark, f"{path}/adverts", ADVERTS)
+    known = stored.select("advert_url", "text_id").distinct()
     new = latest.dropDuplicates(["advert_url", "text_id"]).join(known, ["advert_url", "text_id"], "left_anti")
     counts = new.select("advert_url", "text_id", F.explode("split").alias("word")).groupBy("word", "advert_url", "text_id")
     postings = counts.agg(F.count("*").alias("times")).withColumn("word_group", _word_group("word"))
@@ -56,7 +63,10 @@ def add_runs(jobs: DataFrame, path: str) -> None:
     postings.write.mode("append").partitionBy("word_group").parquet(f"{path}/postings")
 
     adverts = latest.select("advert_url", "scraped_at", "seq", "title", "company", "text_id", F.size("split").cast("long").alias("words"), "run_id")
-    S.replace_runs(adverts, jobs, f"{path}/adverts")
+    # A row without an advert for each run, so that a run which has lost all of them is replaced too.
+    adverts = adverts.unionByName(jobs.select("run_id").distinct(), allowMissingColumns=True)
+    added = (stored.agg(F.max("added")).first()[0] or 0) + 1
+    adverts.withColumn("added", F.lit(added).cast("long")).write.mode("append").partitionBy("added").parquet(f"{path}/adverts")
 
 
 def search(spark: SparkSession, path: str, text: str) -> DataFrame:
@@ -66,7 +76,7 @@ def search(spark: SparkSession, path: str, text: str) -> DataFrame:
     repeats count less and less, and long texts are held back.
     """
     seen = F.struct("scraped_at", "run_id", "seq")
-    adverts = _stored(spark, f"{path}/adverts", ADVERTS)
+    adverts = _current(_stored(spark, f"{path}/adverts", ADVERTS))
     shown = F.max_by(F.struct("title", "company", "text_id", "words"), seen).alias("shown")
     latest = adverts.groupBy("advert_url").agg(shown).select("advert_url", "shown.*")
     wanted = spark.createDataFrame([(text,)], "text string").select(F.explode(F.array_distinct(split_words("text"))).alias("word"))

@@ -109,6 +109,15 @@ def test_search_equals_brute_force_after_every_run(spark):
     assert search.search(spark, index, "--").count() == search.search(spark, index, "nowhere").count() == 0
 
 
+def test_an_update_writes_one_partition_and_replaces_its_runs(spark):
+    index = S.fresh_folder(spark, "test-index")
+    search.add_runs(jobs_of(spark, [{"run_id": i, "url": f"/{i}", "title": "python"} for i in range(20)]), index)
+    search.add_runs(jobs_of(spark, [{"run_id": 3, "url": "", "title": "python"}, {"run_id": 4, "url": "/new", "title": "python"}]), index)
+    found = {r.advert_url.rsplit("/", 1)[1] for r in search.search(spark, index, "python").collect()}
+    assert found == {str(i) for i in range(20) if i not in (3, 4)} | {"new"}
+    assert sorted(S._list_dirs(spark, f"{index}/adverts")) == ["added=1", "added=2"]
+
+
 def test_search_reads_only_its_words(spark):
     index = S.fresh_folder(spark, "test-index")
     assert search.search(spark, index, "python").count() == 0
