@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from hirescope import functions as HF
 from hirescope import rules
 from hirescope.plans import reports
-from hirescope.schema import HISTORY_COLUMNS
 from hirescope.sources import storage as S
 
 
@@ -62,7 +61,9 @@ def relabel_history(
         "seniority": HF.classify_seniority("title", seniority_rules),
         "skills_mentioned": HF.join_skills(HF.extract_skills("summary", vocabulary)),
     }
-    history.withColumns(labels).select(*HISTORY_COLUMNS).hint("rebalance", "run_id").write.partitionBy("run_id").parquet(path)
+    if S.history_exists(history.sparkSession, path):
+        raise ValueError(f"{path} already exists")
+    S.write_history(history.withColumns(labels), path)
     both = history.select("run_id", "seq", F.struct(*labels).alias("old"), F.struct(*(v.alias(c) for c, v in labels.items())).alias("new"))
     changed = both.where(~F.col("old").eqNullSafe(F.col("new")))
     old_skills = F.col("old.skills_mentioned").alias("old_skills")

@@ -198,10 +198,32 @@ def test_reading_some_runs_skips_other_partitions(spark):
     ingest.ingest_listing_runs(spark, _raw(spark, ODD_ROWS), path)
     some = S.of_runs(S.scan_listings(spark, path), spark.createDataFrame([(2,)], "run_id long"))
     plan = some._jdf.queryExecution().executedPlan().toString()
-    assert "run_id" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "GreaterThanOrEqual(run_id,2)" in pushed and "LessThanOrEqual(run_id,2)" in pushed
     assert [r.run_id for r in some.collect()] == [2]
 
 
+def test_history_has_a_partition_for_each_write_not_each_run(spark):
+    path = S.fresh_folder(spark, "test-history")
+    jobs = C.clean_listings(_raw(spark, ODD_ROWS)).select(*HISTORY_COLUMNS)
+    S.write_history(jobs, path)
+    assert S._list_dirs(spark, path) == ["written=1"]
+    S.write_history(jobs.where("run_id = 2").withColumn("title", F.lit("Corrected")), path)
+    assert sorted(S._list_dirs(spark, path)) == ["written=1", "written=2"]
+    assert sorted(r.title for r in S.scan_listings(spark, path).collect() if r.run_id == 2) == ["Corrected"]
+    assert S.scan_listings(spark, path).count() == jobs.count()
+
+
+def test_history_with_a_folder_for_each_run_goes_on(spark):
+    path = S.fresh_folder(spark, "test-history")
+    jobs = C.clean_listings(_raw(spark, ODD_ROWS)).select(*HISTORY_COLUMNS)
+    jobs.write.partitionBy("run_id").parquet(path)
+    assert _sorted(S.scan_listings(spark, path).collect()) == _sorted(jobs.collect())
+    ingest.reload_run(spark, spark.createDataFrame([], RAW_LISTINGS), path, 1)
+    assert _sorted(S.scan_listings(spark, path).collect()) == _sorted(jobs.where("run_id = 2").collect())
+    assert sorted(r.run_id for r in S.stored_runs(spark, path).collect()) == [1, 2]
+
+
 def test_half_published_folder_is_not_used(spark):
     base = S.fresh_folder(spark, "test-publish")
     spark.range(3).write.parquet(f"{base}/staged")
