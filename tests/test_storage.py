@@ -106,6 +106,15 @@ def test_restore_adds_only_lost_runs(spark):
     assert {r.run_id for r in S.scan_listings(spark, partly).collect()} == {2, 3}
 
 
+def test_restored_runs_share_a_partition(spark):
+    jobs = C.clean_listings(_raw(spark, ODD_ROWS)).select(*HISTORY_COLUMNS)
+    runs = spark.createDataFrame([(1, T), (2, T + dt.timedelta(days=7))], "run_id long, started_at timestamp_ntz")
+    history, snapshots = S.fresh_folder(spark, "test-history"), S.fresh_folder(spark, "test-snapshots")
+    S.write_snapshots(jobs, runs, snapshots)
+    assert {r.run_id for r in ingest.restore_history(spark, snapshots, history).collect()} == {1, 2}
+    assert S._list_dirs(spark, history) == ["written=1"]
+
+
 def test_export_filtered_round_trip(spark, sf0001):
     jobs = C.clean_listings(tables.raw_listings(spark, sf0001))
     out = ingest.export_filtered(spark, jobs, S.fresh_folder(spark, "test-export"), source="NetCards")
