@@ -70,12 +70,18 @@ def profiles(jobs: DataFrame) -> DataFrame:
     triples = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("words") - 2, F.lit(1))), lambda i: F.xxhash64(F.array_join(F.slice("words", i, 3), " "))
     )
-    rows = rows.withColumn("text_id", F.xxhash64("words")).withColumn("triples", F.slice(F.array_sort(F.array_distinct(triples)), 1, SKETCH))
-    said = rows.where(F.size("words") >= 8).select("text_id", F.explode("triples").alias("triple")).distinct()
+    sketched = {
+        "text_id": F.xxhash64("words"),
+        "long": F.size("words") >= 8,
+        "triples": F.slice(F.sort_array(F.array_distinct(triples)), 1, SKETCH),
+    }
+    # Stored too, as three steps below need the hashes.
+    rows = rows.withColumns(sketched).drop("words").checkpoint()
+    said = rows.where("long").select("text_id", F.explode("triples").alias("triple")).distinct()
     common = said.groupBy("triple").agg(F.count("*").alias("texts")).where(F.col("texts") > COMMON)
-    telling = said.join(common, "triple", "left_anti").groupBy("text_id").agg(F.array_sort(F.collect_list("triple")).alias("sketch"))
+    telling = said.join(common, "triple", "left_anti").groupBy("text_id").agg(F.sort_array(F.collect_list("triple")).alias("sketch"))
     rows = rows.join(telling, "text_id", "left")
-    title = F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}+#]+"), F.lit(0))))
+    title = F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}+#]+"), F.lit(0))))
     place = HF.city_bucket_detailed("location")
     vague = [rules.CITY_DETAILED_OTHER, rules.CITY_DETAILED_MISSING, "Remote", "Hybrid"]
     return rows.select(
@@ -100,7 +106,7 @@ def _levels(a: str, b: str) -> Column:
     common = F.size(F.array_intersect(of(a, "title_words"), of(b, "title_words")))
     alike = common / F.greatest(F.size(F.array_union(of(a, "title_words"), of(b, "title_words"))), F.lit(1))
     # The share of common hashes among the smallest of both texts estimates the share of common triples.
-    smallest = F.slice(F.array_sort(F.array_union(of(a, "sketch"), of(b, "sketch"))), 1, SKETCH)
+    smallest = F.slice(F.sort_array(F.array_union(of(a, "sketch"), of(b, "sketch"))), 1, SKETCH)
     shared = F.size(F.array_intersect(smallest, F.array_intersect(of(a, "sketch"), of(b, "sketch")))) / F.size(smallest)
     gap = F.date_diff(F.greatest(of(a, "first_seen"), of(b, "first_seen")), F.least(of(a, "last_seen"), of(b, "last_seen")))
     pay = F.abs(of(a, "pay") - of(b, "pay")) <= 0.02 * F.greatest(of(a, "pay"), of(b, "pay"))

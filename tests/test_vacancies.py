@@ -73,3 +73,8 @@ def test_nothing_to_compare(spark):
     assert vacancies.same_vacancy(jobs_of(spark, [])).count() == 0
     one = vacancies.same_vacancy(jobs_of(spark, [{"url": "/1"}, {"url": None}])).collect()
     assert [(r.advert_url, r.vacancy_url, r.adverts) for r in one] == [("/1", "/1", 1)]
+
+
+def test_texts_are_hashed_once(spark):
+    found = vacancies.profiles(jobs_of(spark, [{"url": "/1"}]))
+    assert "transform(" not in found._jdf.queryExecution().optimizedPlan().toString()
