@@ -115,6 +115,26 @@ def test_restored_runs_share_a_partition(spark):
     assert S._list_dirs(spark, history) == ["written=1"]
 
 
+def test_many_snapshots_are_listed_by_few_tasks(spark):
+    most = 4 * spark.sparkContext.defaultParallelism
+    days = range(most + 40)
+    jobs = C.clean_listings(_raw(spark, [(day, *ODD_ROWS[0][1:]) for day in days])).select(*HISTORY_COLUMNS)
+    runs = spark.createDataFrame([(day, T + dt.timedelta(days=day)) for day in days], "run_id long, started_at timestamp_ntz")
+    snapshots = S.fresh_folder(spark, "test-snapshots")
+    S.write_snapshots(jobs, runs, snapshots)
+    setting, context, group = spark.conf.get(S.LISTING_TASKS), spark.sparkContext, "test-listing"
+    context.setJobGroup(group, "listing snapshots")
+    try:
+        found = S.read_snapshots(spark, snapshots)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= most
+    assert spark.conf.get(S.LISTING_TASKS) == setting
+    assert found.select("run_id").distinct().count() == len(days)
+
+
 def test_export_filtered_round_trip(spark, sf0001):
     jobs = C.clean_listings(tables.raw_listings(spark, sf0001))
     out = ingest.export_filtered(spark, jobs, S.fresh_folder(spark, "test-export"), source="NetCards")
