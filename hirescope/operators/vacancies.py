@@ -94,30 +94,34 @@ def profiles(jobs: DataFrame) -> DataFrame:
     )
 
 
-def _levels(a: str, b: str) -> Column:
-    """The level of each field for the adverts in struct columns ``a`` and ``b``."""
+def _with_levels(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with ``levels``, the level of each field for the adverts in struct columns ``a`` and ``b``."""
 
     def of(side: str, name: str) -> Column:
         return F.col(f"{side}.{name}")
 
     def same(name: str) -> Column:
-        return F.when(of(a, name).isNull() | of(b, name).isNull(), 2).otherwise((of(a, name) == of(b, name)).cast("int"))
+        return F.when(of("a", name).isNull() | of("b", name).isNull(), 2).otherwise((of("a", name) == of("b", name)).cast("int"))
 
-    common = F.size(F.array_intersect(of(a, "title_words"), of(b, "title_words")))
-    alike = common / F.greatest(F.size(F.array_union(of(a, "title_words"), of(b, "title_words"))), F.lit(1))
+    common = F.size(F.array_intersect(of("a", "title_words"), of("b", "title_words")))
+    alike = common / F.greatest(F.size(F.array_union(of("a", "title_words"), of("b", "title_words"))), F.lit(1))
     # The share of common hashes among the smallest of both texts estimates the share of common triples.
-    smallest = F.slice(F.sort_array(F.array_union(of(a, "sketch"), of(b, "sketch"))), 1, SKETCH)
-    shared = F.size(F.array_intersect(smallest, F.array_intersect(of(a, "sketch"), of(b, "sketch")))) / F.size(smallest)
-    gap = F.date_diff(F.greatest(of(a, "first_seen"), of(b, "first_seen")), F.least(of(a, "last_seen"), of(b, "last_seen")))
-    pay = F.abs(of(a, "pay") - of(b, "pay")) <= 0.02 * F.greatest(of(a, "pay"), of(b, "pay"))
-    return F.struct(
+    smallest = F.slice(F.sort_array(F.array_union(of("a", "sketch"), of("b", "sketch"))), 1, SKETCH)
+    shared = F.size(F.array_intersect(smallest, F.array_intersect(of("a", "sketch"), of("b", "sketch")))) / F.size(smallest)
+    gap = F.date_diff(F.greatest(of("a", "first_seen"), of("b", "first_seen")), F.least(of("a", "last_seen"), of("b", "last_seen")))
+    pay = F.abs(of("a", "pay") - of("b", "pay")) <= 0.02 * F.greatest(of("a", "pay"), of("b", "pay"))
+    # Columns of their own, as each is compared with two limits.
+    pairs = pairs.withColumns({"alike": alike, "shared": shared})
+    alike, shared = F.col("alike"), F.col("shared")
+    levels = F.struct(
         same("employer").alias("employer"),
         F.when(alike == 1, 2).when(alike >= 0.5, 1).otherwise(0).alias("title"),
         same("place").alias("place"),
-        F.when(of(a, "sketch").isNull() | of(b, "sketch").isNull(), 3).when(shared >= 0.4, 2).when(shared >= 0.15, 1).otherwise(0).alias("text"),
+        F.when(of("a", "sketch").isNull() | of("b", "sketch").isNull(), 3).when(shared >= 0.4, 2).when(shared >= 0.15, 1).otherwise(0).alias("text"),
         F.when(pay.isNull(), 2).otherwise(pay.cast("int")).alias("pay"),
         (gap <= MAX_GAP_DAYS).cast("int").alias("time"),
     )
+    return pairs.withColumn("levels", levels).drop("alike", "shared")
 
 
 def _neighbours(rows: DataFrame, keys: list[str], order: list[str], count: int) -> DataFrame:
@@ -140,14 +144,14 @@ def likely_pairs(adverts: DataFrame) -> DataFrame:
     found = _neighbours(by_title, ["e", "t"], ["at"], NEIGHBOURS).withColumn("by", F.lit("title"))
     found = found.unionByName(_neighbours(by_text, ["key"], ["rest"], NEIGHBOURS).withColumn("by", F.lit("text")))
     a, b = F.least("a.advert_url", "b.advert_url"), F.greatest("a.advert_url", "b.advert_url")
-    return found.select(a.alias("a"), b.alias("b"), "by", _levels("a", "b").alias("levels")).dropDuplicates(["a", "b"])
+    return _with_levels(found).select(a.alias("a"), b.alias("b"), "by", "levels").dropDuplicates(["a", "b"])
 
 
 def _random_pairs(adverts: DataFrame) -> DataFrame:
     """Levels of pairs of unrelated adverts: neighbours in an order that has nothing to do with them."""
     rows = adverts.select(F.struct(*adverts.columns).alias("advert"))
     rows = rows.withColumn("group", F.xxhash64("advert.advert_url") % 4096).withColumn("draw", F.xxhash64(F.lit(1), "advert.advert_url"))
-    return _neighbours(rows, ["group"], ["draw"], 8).select(_levels("a", "b").alias("levels"))
+    return _with_levels(_neighbours(rows, ["group"], ["draw"], 8)).select("levels")
 
 
 def _counts(pairs: DataFrame) -> list:
